@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.silver import STAMP, business_view
+from tarmac.operators.silver import business_view
+from tarmac.operators.silver import silver_bookings as silver_bookings_rows_of
 from tarmac.session import run_folder
 from tarmac.sources.bronze import DIMENSION_FEEDS, LINE, bronze_path, read_bronze
 from tarmac.sources.warehouse import Warehouse
@@ -142,3 +143,30 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "feed", "arrival_date",
         F.col("row_count").cast("bigint"), F.col("dropped_rows").cast("bigint"), F.col("rescued_rows").cast("bigint"),
     )
+
+
+def stream_business_view_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide view kept current from the four bronze streams, refreshed per batch, not from scratch."""
+    from tarmac.streaming.silver import BusinessViewMaintainer
+
+    job = SilverJob(spark, tables_dir, "stream-view")
+    tables = {feed: f"silver_{feed}" for feed in DIMENSION_FEEDS}
+    view = BusinessViewMaintainer(job.wh, BUSINESS_VIEW, job.bookings_path, tables)
+
+    def bookings_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = silver_bookings_rows_of(batch, lineage=True)
+        rows.write.mode("append").parquet(job.bookings_path)
+        view.on_bookings(rows)
+
+    for feed in DIMENSION_FEEDS:
+        KeyedFlow(job.wh, feed, tables[feed], fail_on_null_key=False, on_change=view.on_dimension).run(
+            job.stream(feed), job.checkpoint(f"silver_{feed}")
+        )
+    query = (
+        job.stream("bookings").writeStream.foreachBatch(bookings_batch)
+        .option("checkpointLocation", job.checkpoint("silver_bookings"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return job.wh.read(BUSINESS_VIEW)

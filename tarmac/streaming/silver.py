@@ -89,13 +89,15 @@ def read_silver_bookings(spark: SparkSession, table_path: str) -> DataFrame | No
 class KeyedFlow:
     """Applies micro-batches of a dimension feed to its keyed silver table."""
 
-    def __init__(self, wh: Warehouse, feed: str, table: str, fail_on_null_key: bool = True):
+    def __init__(self, wh: Warehouse, feed: str, table: str, fail_on_null_key: bool = True, on_change=None):
         self.wh = wh
         self.feed = feed
         self.table = table
         self.key = FEED_KEYS[feed]
         self.rule_name, self.rule = DIMENSION_RULES[feed]
         self.fail_on_null_key = fail_on_null_key
+        # Called with the keys a batch changed, after the table is replaced.
+        self.on_change = on_change
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge one batch; raise ``ExpectationFailed`` after applying the days before a violation."""
@@ -109,8 +111,13 @@ class KeyedFlow:
         target = self.wh.read(self.table)
         if target is None:
             self.wh.create(self.table, current)
+            changed = current.select(self.key)
         else:
-            self.wh.replace(self.table, merge_if_newer(target, current, [self.key], SILVER_SEQUENCE).table)
+            merged = merge_if_newer(target, current, [self.key], SILVER_SEQUENCE)
+            changed = merged.changes.select(self.key).checkpoint(eager=True)
+            self.wh.replace(self.table, merged.table)
+        if self.on_change is not None:
+            self.on_change(self.feed, changed)
         if first_bad is not None:
             raise ExpectationFailed(self.rule_name, first_failing_date=first_bad, detail=f"feed {self.feed}")
 
@@ -201,3 +208,59 @@ def run_quality_counts(wh: Warehouse, streams: dict[str, DataFrame], checkpoint:
     )
     query.awaitTermination()
     return FlowResult(table)
+
+
+class BusinessViewMaintainer:
+    """Keeps the stored business view current as silver batches arrive.
+
+    New bookings rows are joined to the current dimensions and appended; when a
+    dimension batch changes some keys, only the view rows for those keys are
+    recomputed from silver bookings. Inner-join semantics are kept throughout,
+    so the stored view always equals a full recomputation.
+    """
+
+    KEYS = {"flights": "flight_id", "passengers": "passenger_id", "airports": "airport_id"}
+
+    def __init__(self, wh: Warehouse, view: str, bookings_path: str, dimension_tables: dict[str, str]):
+        self.wh = wh
+        self.view = view
+        self.bookings_path = bookings_path
+        self.dimension_tables = dimension_tables
+
+    def _dims(self) -> dict[str, DataFrame] | None:
+        dims = {feed: self.wh.read(table) for feed, table in self.dimension_tables.items()}
+        return None if any(d is None for d in dims.values()) else dims
+
+    def _join(self, bookings: DataFrame) -> DataFrame | None:
+        from tarmac.operators.silver import business_view
+
+        dims = self._dims()
+        if dims is None:
+            return None
+        return business_view(bookings, dims["flights"], dims["passengers"], dims["airports"])
+
+    def _store(self, rows: DataFrame, keep: DataFrame | None) -> None:
+        current = self.wh.read(self.view)
+        if current is None:
+            self.wh.create(self.view, rows)
+        else:
+            base = current if keep is None else keep
+            self.wh.replace(self.view, base.unionByName(rows.select(*current.columns)))
+
+    def on_bookings(self, new_rows: DataFrame) -> None:
+        joined = self._join(new_rows)
+        if joined is not None:
+            self._store(joined, None)
+
+    def on_dimension(self, feed: str, changed_keys: DataFrame) -> None:
+        key = self.KEYS[feed]
+        bookings = read_silver_bookings(self.wh.spark, self.bookings_path)
+        if bookings is None:
+            return
+        affected = bookings.join(changed_keys, key, "left_semi")
+        joined = self._join(affected)
+        if joined is None:
+            return
+        current = self.wh.read(self.view)
+        keep = None if current is None else current.join(changed_keys, key, "left_anti")
+        self._store(joined, keep)
