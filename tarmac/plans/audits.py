@@ -303,5 +303,6 @@ def expect_or_drop_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_row_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current row per non-NULL passenger_id by arrival stamp, then file, then line."""
     bronze = read_bronze(spark, tables_dir, "passengers")
-    latest = latest_per_key(bronze.filter(F.col("passenger_id").isNotNull()), ["passenger_id"], SEQUENCE)
-    return latest.select(*data_columns(bronze), *SEQUENCE[1:], "_ingested_at")
+    cols = [*data_columns(bronze), *SEQUENCE[1:], "_ingested_at"]
+    rows = bronze.filter(F.col("passenger_id").isNotNull()).select(*cols)
+    return latest_per_key(rows, ["passenger_id"], SEQUENCE).select(*cols)
