@@ -58,6 +58,3 @@ class Warehouse:
         df.write.format("parquet").mode("errorifexists").save(location)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.name(table))
-
-    def drop_view_cache(self, table: str) -> None:
-        self.spark.catalog.refreshTable(self.name(table))
