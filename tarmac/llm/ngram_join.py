@@ -11,145 +11,19 @@ a set's first shingles (its prefix) enter the inverted lists. Two skips keep lon
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.shingles import mix, shingle_sets
+from tarmac.llm.shared_hashes import shared_hashes
+from tarmac.llm.shingles import shingle_sets
 from tarmac.session import shared_folder
 
-FREQUENT_SHARE = 256
-"""A shingle in over 1/256 of a batch's documents ranks as frequent; its documents are not sent to one task."""
-
-_LISTS = "docs array<bigint>, ids array<bigint>, sizes array<int>, sets array<bigint>, counts array<int>"
-_BUCKET_TYPE = f"bucket int, batch bigint, {_LISTS}, tokens array<int>, held array<int>, keys array<bigint>, frequent array<int>"
-_BATCH_TYPE = f"batch bigint, {_LISTS}, keys array<bigint>"
-_SET_TYPE = "doc_row bigint, doc_id bigint, n_shingles int, set_id bigint, n_rare int, keys array<bigint>"
-
-
-def _ragged(values: np.ndarray, dtype: type) -> pa.Array:
-    """One Arrow row holding the whole array."""
-    flat = pa.array(np.ascontiguousarray(values).astype(dtype, copy=False))
-    return pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat)
-
-
-def _row(schema_values: dict[str, object]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(schema_values)
-
-
-def _emit_shingles(width: int, buckets: int):
-    """Map side: deal each batch's shingles into buckets by their hash."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            rows = len(batch)
-            owner, hashes = shingle_sets(batch.column(1), width)
-            sizes = np.bincount(owner, minlength=rows)
-            sets = np.zeros(rows, np.uint64)
-            np.add.at(sets, owner, mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))
-            # The null flag of doc_id travels as the least long, which no document uses.
-            ids = batch.column(0).cast(pa.int64()).fill_null(-(2**63)).to_numpy(zero_copy_only=False)
-            bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            _, code, found = np.unique(hashes, return_inverse=True, return_counts=True)
-            often = found[code] > max(8, rows // FREQUENT_SHARE)
-            where = np.where(often, owner % buckets, bucket)
-            order = np.argsort(where, kind="stable")
-            where, owner, often = where[order], owner[order], often[order]
-            low, home = (hashes[order] & np.uint64(0xFFFFFFFF)).astype(np.uint32), bucket[order]
-            edges = np.searchsorted(where, np.arange(buckets + 1))
-            once = np.unique(hashes[found[code] > max(8, rows // FREQUENT_SHARE)])
-            once_home = (once >> np.uint64(32)) % np.uint64(buckets)
-            for b in range(buckets):
-                part = slice(edges[b], edges[b + 1])
-                sent, kept = ~often[part], often[part]
-                key = np.uint64(255 << 56) | (home[part][kept].astype(np.uint64) << np.uint64(32)) | low[part][kept]
-                docs = np.unique(np.concatenate((owner[part], np.arange(b, rows, buckets))))
-                yield _row({
-                    "bucket": pa.array([b], pa.int32()),
-                    "batch": pa.array([first], pa.int64()),
-                    "docs": _ragged(docs, np.int64),
-                    "ids": _ragged(ids[docs], np.int64),
-                    "sizes": _ragged(sizes[docs], np.int32),
-                    "sets": _ragged(sets[docs].view(np.int64), np.int64),
-                    "counts": _ragged(np.bincount(np.searchsorted(docs, owner[part][sent]), minlength=len(docs)), np.int32),
-                    "tokens": _ragged(low[part][sent].view(np.int32), np.int32),
-                    "held": _ragged(np.bincount(np.searchsorted(docs, owner[part][kept]), minlength=len(docs)), np.int32),
-                    "keys": _ragged(key.view(np.int64), np.int64),
-                    "frequent": _ragged((once[once_home == b] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), np.int32),
-                })
-            first += 1 << 20
-
-    return run
-
-
-def _column(table: pa.Table, name: str) -> list[np.ndarray]:
-    return [row.values.to_numpy(zero_copy_only=False) for chunk in table.column(name).chunks for row in chunk]
-
-
-def _rank_shingles(table: pa.Table) -> pa.Table:
-    """Bucket side: count each shingle's documents; return to each batch those that other documents share."""
-    tokens = _column(table, "tokens")
-    edges = np.cumsum([0, *map(len, tokens)])
-    values = np.concatenate(tokens).view(np.uint32)
-    unique, code, found = np.unique(values, return_inverse=True, return_counts=True)
-    rank = np.minimum(254, np.ceil(16 * np.log2(np.maximum(found, 1)))).astype(np.uint64)
-    often = np.isin(unique, np.concatenate(_column(table, "frequent")).view(np.uint32))
-    rank[often] = 255
-    shared = ((found > 1) | often)[code]
-    home = np.uint64(table.column("bucket")[0].as_py()) << np.uint64(32)
-    keys = (rank << np.uint64(56))[code] | home | values
-    out = []
-    rest = zip(*(_column(table, c) for c in ("docs", "ids", "sizes", "sets", "counts", "held", "keys")), strict=True)
-    for i, (docs, ids, sizes, sets, counts, held, kept) in enumerate(rest):
-        part = slice(edges[i], edges[i + 1])
-        owner = np.concatenate((np.repeat(np.arange(len(docs)), counts)[shared[part]], np.repeat(np.arange(len(docs)), held)))
-        mine = np.concatenate((keys[part][shared[part]].view(np.int64), kept))
-        order = np.argsort(owner, kind="stable")
-        out.append(_row({
-            "batch": table.column("batch")[i : i + 1].combine_chunks(),
-            "docs": _ragged(docs, np.int64), "ids": _ragged(ids, np.int64), "sizes": _ragged(sizes, np.int32),
-            "sets": _ragged(sets, np.int64), "counts": _ragged(np.bincount(owner, minlength=len(docs)), np.int32),
-            "keys": _ragged(mine[order], np.int64),
-        }))
-    return pa.Table.from_batches(out)
-
-
-def _assemble_sets(table: pa.Table) -> pa.Table:
-    """Batch side: each document's shared shingles, rare ones first, and how many of its shingles are its own."""
-    docs, ids, sizes, sets, counts, keys = (
-        np.concatenate(_column(table, c)) for c in ("docs", "ids", "sizes", "sets", "counts", "keys")
-    )
-    rows, at = np.unique(docs, return_index=True)
-    owner = np.searchsorted(rows, np.repeat(docs, counts))
-    keys = keys.view(np.uint64)
-    order = np.lexsort((keys, owner))
-    shared = np.bincount(owner, minlength=len(rows))
-    edges = np.concatenate(([0], np.cumsum(shared)))
-    doc_id = ids[at]
-    return pa.table({
-        "doc_row": table.column("batch")[0].as_py() + rows,
-        "doc_id": pa.array(doc_id, mask=doc_id == -(2**63)),
-        "n_shingles": sizes[at],
-        "set_id": sets[at],
-        "n_rare": (sizes[at] - shared).astype(np.int32),
-        "keys": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys[order].view(np.int64))),
-    })
-
 
 def shingle_table(docs: DataFrame, width: int = 5) -> DataFrame:
     """One row per document: its set's size and identity, and the shingles it shares, from rare to frequent."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _emit_shingles(width, buckets), _BUCKET_TYPE
-    )
-    ranked = dealt.groupBy("bucket").applyInArrow(_rank_shingles, _BATCH_TYPE)
-    return ranked.groupBy("batch").applyInArrow(_assemble_sets, _SET_TYPE)
+    return shared_hashes(docs, lambda texts: shingle_sets(texts, width), buckets).withColumnRenamed("n_hashes", "n_shingles")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

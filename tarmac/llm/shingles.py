@@ -74,6 +74,16 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(starts, offsets)
 
 
+def distinct_hashes(owner: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct hashes, ascending, from hashes in the order of their texts."""
+    edges = np.searchsorted(owner, np.arange(texts + 1)).tolist()
+    for low, high in zip(edges, edges[1:], strict=False):
+        hashes[low:high].sort()
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+    return owner[new], hashes[new]
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ascending within it, and the text index of each.
 
@@ -89,9 +99,4 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(counts)), counts)
     keep = left >= np.minimum(width, np.repeat(counts, counts))
     owner, hashes = owner[keep], mix(total[keep] + np.minimum(left[keep], width).astype(np.uint64))
-    edges = np.searchsorted(owner, np.arange(len(counts) + 1)).tolist()
-    for low, high in zip(edges, edges[1:], strict=False):
-        hashes[low:high].sort()
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-    return owner[new], hashes[new]
+    return distinct_hashes(owner, hashes, len(counts))
