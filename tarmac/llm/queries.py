@@ -16,7 +16,8 @@ from tarmac.llm.quality import cascade, default_rules, order_rules, text_measure
 from tarmac.llm.sharding import interleave_shards
 from tarmac.llm.suffix_dedup import remove_repeats
 from tarmac.llm.token_files import read_token_files, write_token_files
-from tarmac.llm.url_filter import UrlRule, judge_urlsfrom tarmac.session import run_folder
+from tarmac.llm.url_filter import UrlRule, judge_urls
+from tarmac.session import run_folder
 
 URL_RULES = [
     UrlRule("allow", "com"),
