@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shingles import mix, text_bytes
+from tarmac.llm.shingles import mix, text_bytes, text_runs
 
 GRAM_BYTES = 5
 BLOCK_BYTES = 1 << 20
@@ -75,7 +75,7 @@ class LanguageFilters:
         """Filters of the given n-grams by language; the first language named wins ties."""
         languages = list(grams)
         most = max([len(x) for x in grams.values()], default=0)
-        rows = np.zeros((1 << max(10, int(most * 8).bit_length()), max(1, -(-len(languages) // 64))), np.uint64)
+        rows = np.zeros((1 << max(10, int(most * 16).bit_length()), max(1, -(-len(languages) // 64))), np.uint64)
         for i, name in enumerate(languages):
             bit = np.uint64(1 << (i % 64))
             for at in cls._places(np.array(grams[name], np.int64).view(np.uint64), len(rows)):
@@ -147,15 +147,14 @@ def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(at)
-            named = _has_letters(*text_bytes(texts)) & bool(filters.languages)
-            best, score = np.zeros(len(batch), int), np.zeros(len(batch))
-            if filters.languages and len(batch):
-                counts = filters.counts(texts)
-                best = counts.argmax(axis=1)
-                score = counts.max(axis=1) / np.maximum(counts.sum(axis=1), 1e-9)
-            names = np.array([*filters.languages, "und"], object)[np.where(named, best, -1)]
-            arrays = [*batch.columns, pa.array(names, pa.string()), pa.array(np.where(named, np.clip(score, 0, 1), 0.0))]
+            best, score = np.full(len(batch), -1), np.zeros(len(batch))
+            for part in text_runs(batch.column(at)) if filters.languages else ():
+                texts = batch.column(at)[part]
+                named, counts = _has_letters(*text_bytes(texts)), filters.counts(texts)
+                best[part] = np.where(named, counts.argmax(axis=1), -1)
+                score[part] = np.where(named, counts.max(axis=1) / np.maximum(counts.sum(axis=1), 1e-9), 0)
+            names = np.array([*filters.languages, "und"], object)[best]
+            arrays = [*batch.columns, pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1))]
             yield pa.RecordBatch.from_arrays(arrays, names=[*batch.schema.names, "lang_pred", "score"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)

@@ -20,6 +20,10 @@ from tarmac.llm.shingles import shingle_sets
 from tarmac.session import shared_folder
 
 
+BROADCAST_SETS = 1_000_000
+"""Up to so many set ids (8 bytes each) are broadcast to pick the sets to compare; beyond, Spark shuffles both sides."""
+
+
 def shingle_table(docs: DataFrame, width: int = 5) -> DataFrame:
     """One row per document: its set's size and identity, and the shingles it shares, from rare to frequent."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -28,7 +32,9 @@ def shingle_table(docs: DataFrame, width: int = 5) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of sets whose Jaccard similarity reaches the threshold, counted exactly."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().checkpoint()
+    if wanted.count() <= BROADCAST_SETS:
+        wanted = F.broadcast(wanted)
     sets = sets.select("set_id", "n_shingles", "keys").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
     side = lambda c: sets.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("keys").alias(f"k_{c}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select(

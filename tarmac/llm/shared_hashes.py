@@ -15,16 +15,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shingles import mix
+from tarmac.llm.shingles import mix, text_runs
 
 FREQUENT = 255
 """Rank of frequent hashes; others rank by the logarithm of their number of documents."""
 FREQUENT_SHARE = 256
 """A hash in over 1/256 of a batch's documents ranks as frequent; its documents are not sent to one task."""
 
-_LISTS = "docs array<bigint>, ids array<bigint>, sizes array<int>, sets array<bigint>, counts array<int>"
-_BUCKET_TYPE = f"bucket int, batch bigint, {_LISTS}, tokens array<int>, held array<int>, keys array<bigint>, frequent array<int>"
-_BATCH_TYPE = f"batch bigint, {_LISTS}, keys array<bigint>"
+_ABOUT = "batch bigint, docs array<int>, ids array<bigint>, sizes array<int>, sets array<bigint>"
+_KEPT = "steps array<int>, tokens array<int>, kept_steps array<int>, kept_keys array<bigint>"
+_BUCKET_TYPE = f"bucket int, {_ABOUT}, {_KEPT}, frequent array<int>"
+_BATCH_TYPE = f"bucket int, {_ABOUT}, {_KEPT}, ranks array<tinyint>"
 _SET_TYPE = "doc_row bigint, doc_id bigint, n_hashes int, set_id bigint, n_rare int, keys array<bigint>"
 
 
@@ -34,6 +35,11 @@ def _ragged(values: np.ndarray, dtype: type) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat)
 
 
+def _steps(owner: np.ndarray) -> np.ndarray:
+    """Ascending text indices as differences, which compress to little."""
+    return np.diff(owner, prepend=0)
+
+
 def _row(schema_values: dict[str, object]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(schema_values)
 
@@ -45,7 +51,9 @@ def _deal(hash_sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], bucket
         first = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = len(batch)
-            owner, hashes = hash_sets(batch.column(1))
+            parts = [(part.start, *hash_sets(batch.column(1)[part])) for part in text_runs(batch.column(1))]
+            owner = np.concatenate([np.zeros(0, int), *(low + owner for low, owner, _ in parts)])
+            hashes = np.concatenate([np.zeros(0, np.uint64), *(hashes for _, _, hashes in parts)])
             sizes = np.bincount(owner, minlength=rows)
             sets = np.zeros(rows, np.uint64)
             np.add.at(sets, owner, mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))
@@ -64,19 +72,19 @@ def _deal(hash_sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], bucket
             for b in range(buckets):
                 part = slice(edges[b], edges[b + 1])
                 sent, kept = ~often[part], often[part]
-                key = np.uint64(255 << 56) | (home[part][kept].astype(np.uint64) << np.uint64(32)) | low[part][kept]
-                docs = np.unique(np.concatenate((owner[part], np.arange(b, rows, buckets))))
+                key = np.uint64(FREQUENT << 56) | (home[part][kept].astype(np.uint64) << np.uint64(32)) | low[part][kept]
+                docs = np.arange(b, rows, buckets)
                 yield _row({
                     "bucket": pa.array([b], pa.int32()),
                     "batch": pa.array([first], pa.int64()),
-                    "docs": _ragged(docs, np.int64),
+                    "docs": _ragged(docs, np.int32),
                     "ids": _ragged(ids[docs], np.int64),
                     "sizes": _ragged(sizes[docs], np.int32),
                     "sets": _ragged(sets[docs].view(np.int64), np.int64),
-                    "counts": _ragged(np.bincount(np.searchsorted(docs, owner[part][sent]), minlength=len(docs)), np.int32),
+                    "steps": _ragged(_steps(owner[part][sent]), np.int32),
                     "tokens": _ragged(low[part][sent].view(np.int32), np.int32),
-                    "held": _ragged(np.bincount(np.searchsorted(docs, owner[part][kept]), minlength=len(docs)), np.int32),
-                    "keys": _ragged(key.view(np.int64), np.int64),
+                    "kept_steps": _ragged(_steps(owner[part][kept]), np.int32),
+                    "kept_keys": _ragged(key.view(np.int64), np.int64),
                     "frequent": _ragged((once[once_home == b] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), np.int32),
                 })
             first += 1 << 20
@@ -94,47 +102,47 @@ def _rank(table: pa.Table) -> pa.Table:
     edges = np.cumsum([0, *map(len, tokens)])
     values = np.concatenate(tokens).view(np.uint32)
     unique, code, found = np.unique(values, return_inverse=True, return_counts=True)
-    rank = np.minimum(254, np.ceil(16 * np.log2(np.maximum(found, 1)))).astype(np.uint64)
+    rank = np.minimum(FREQUENT - 1, np.ceil(16 * np.log2(np.maximum(found, 1)))).astype(np.uint8)
     often = np.isin(unique, np.concatenate(_column(table, "frequent")).view(np.uint32))
-    rank[often] = 255
+    rank[often] = FREQUENT
     shared = ((found > 1) | often)[code]
-    home = np.uint64(table.column("bucket")[0].as_py()) << np.uint64(32)
-    keys = (rank << np.uint64(56))[code] | home | values
-    out = []
-    rest = zip(*(_column(table, c) for c in ("docs", "ids", "sizes", "sets", "counts", "held", "keys")), strict=True)
-    for i, (docs, ids, sizes, sets, counts, held, kept) in enumerate(rest):
-        part = slice(edges[i], edges[i + 1])
-        owner = np.concatenate((np.repeat(np.arange(len(docs)), counts)[shared[part]], np.repeat(np.arange(len(docs)), held)))
-        mine = np.concatenate((keys[part][shared[part]].view(np.int64), kept))
-        order = np.argsort(owner, kind="stable")
-        out.append(_row({
-            "batch": table.column("batch")[i : i + 1].combine_chunks(),
-            "docs": _ragged(docs, np.int64), "ids": _ragged(ids, np.int64), "sizes": _ragged(sizes, np.int32),
-            "sets": _ragged(sets, np.int64), "counts": _ragged(np.bincount(owner, minlength=len(docs)), np.int32),
-            "keys": _ragged(mine[order], np.int64),
-        }))
-    return pa.Table.from_batches(out)
+    steps, ranks, left = [], [], []
+    for low, high, step in zip(edges, edges[1:], _column(table, "steps"), strict=False):
+        mine = shared[low:high]
+        steps.append(_steps(np.cumsum(step)[mine]))
+        ranks.append(rank[code[low:high][mine]].view(np.int8))
+        left.append(values[low:high][mine].view(np.int32))
+    same = ["bucket", "batch", "docs", "ids", "sizes", "sets"]
+    return pa.table({
+        **{c: table.column(c) for c in same},
+        "steps": pa.array(steps, pa.list_(pa.int32())),
+        "tokens": pa.array(left, pa.list_(pa.int32())),
+        **{c: table.column(c) for c in ("kept_steps", "kept_keys")},
+        "ranks": pa.array(ranks, pa.list_(pa.int8())),
+    })
 
 
 def _assemble_sets(table: pa.Table) -> pa.Table:
     """Batch side: each document's shared hashes, rare ones first, and how many hashes are its own."""
-    docs, ids, sizes, sets, counts, keys = (
-        np.concatenate(_column(table, c)) for c in ("docs", "ids", "sizes", "sets", "counts", "keys")
-    )
-    rows, at = np.unique(docs, return_index=True)
-    owner = np.searchsorted(rows, np.repeat(docs, counts))
-    keys = keys.view(np.uint64)
+    docs, ids, sizes, sets = (np.concatenate(_column(table, c)) for c in ("docs", "ids", "sizes", "sets"))
+    at = np.argsort(docs)
+    owner, keys = [], []
+    pieces = zip(table.column("bucket").to_pylist(), *(_column(table, c) for c in ("steps", "tokens", "ranks", "kept_steps", "kept_keys")), strict=True)
+    for bucket, step, token, rank, kept_step, kept_key in pieces:
+        owner += [np.cumsum(step), np.cumsum(kept_step)]
+        top = rank.view(np.uint8).astype(np.uint64) << np.uint64(56)
+        keys += [top | np.uint64(bucket << 32) | token.view(np.uint32), kept_key.view(np.uint64)]
+    owner, keys = np.concatenate(owner), np.concatenate(keys)
     order = np.lexsort((keys, owner))
-    shared = np.bincount(owner, minlength=len(rows))
-    edges = np.concatenate(([0], np.cumsum(shared)))
+    shared = np.bincount(owner, minlength=len(docs))
     doc_id = ids[at]
     return pa.table({
-        "doc_row": table.column("batch")[0].as_py() + rows,
+        "doc_row": table.column("batch")[0].as_py() + docs[at].astype(np.int64),
         "doc_id": pa.array(doc_id, mask=doc_id == -(2**63)),
         "n_hashes": sizes[at],
         "set_id": sets[at],
         "n_rare": (sizes[at] - shared).astype(np.int32),
-        "keys": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys[order].view(np.int64))),
+        "keys": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(shared))), pa.int32()), pa.array(keys[order].view(np.int64))),
     })
 
 

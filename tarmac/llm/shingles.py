@@ -6,12 +6,16 @@ become 64-bit hashes, so a column of any length costs a few passes over its byte
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 """Bytes hashed at a time; bounds the working memory, not the length of a text."""
 
+RUN_BYTES = 1 << 22
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -51,6 +55,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_runs(texts: pa.Array) -> Iterator[slice]:
+    """Runs of texts of about ``RUN_BYTES``, to work on one after another; a longer text is a run by itself."""
+    ends = np.cumsum(np.diff(text_bytes(texts)[1]))
+    low = 0
+    while low < len(texts):
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + RUN_BYTES, "right")))
+        yield slice(low, high)
+        low = high
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and for each text the index of its first word (one more entry at the end)."""
     inside = ~_SPACE[data]

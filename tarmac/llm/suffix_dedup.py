@@ -21,8 +21,13 @@ from tarmac.llm.shingles import distinct_hashes, mix, text_bytes
 from tarmac.llm.suffix_merge import repeat_classes
 from tarmac.session import shared_folder
 
-GRAM_BYTES = 16
+GRAM_BYTES = 32
+"""Two documents are compared only where they share a string of this length."""
+FINER = 16
+"""Each bucket is compared in so many parts, to bound the memory of a task."""
 BLOCK_BYTES = 1 << 19
+ROWS = 1000
+"""Documents whose segments are gathered at a time."""
 LATEST = 2**63 - 1
 """Stands for a NULL document id, which comes after all others."""
 
@@ -35,7 +40,11 @@ def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
         part = data[k:]
         part = part[: len(part) // 8 * 8].view("<u8")
         eight[k : k + 8 * len(part) : 8] = part
-    least = mix(eight[:count] * np.uint64(0x9E3779B97F4A7C15) + (eight[8 : 8 + count] ^ np.uint64(0xD6E8FEB86659FD93)))
+    least = np.zeros(count, np.uint64)
+    for k in range(0, GRAM_BYTES, 8):
+        least = (least ^ eight[k : k + count]) * np.uint64(0x9E3779B97F4A7C15 + 2 * k)
+        least ^= least >> np.uint64(32)
+    least = mix(least)
     span, wanted = 1, width - GRAM_BYTES + 1
     while span < wanted:
         step = min(span, wanted - span)
@@ -90,7 +99,7 @@ def _emit_segments(width: int, buckets: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(low, ROWS) for whole in batches for low in range(0, len(whole), ROWS)):
             data, offsets = text_bytes(batch.column("text"))
             keys = batch.column("keys")
             edges, codes = keys.offsets.to_numpy(), keys.values.to_numpy(zero_copy_only=False).view(np.uint64)
@@ -105,7 +114,7 @@ def _emit_segments(width: int, buckets: int):
                         continue
                     shared, often = _shared_runs(codes[edges[doc] : edges[doc + 1]], mine[low:high])
                     shared = shared + low
-                    for a, b, code, alone in zip(first[shared].tolist(), last[shared].tolist(), (mine[shared] >> np.uint64(32)).tolist(), often.tolist(), strict=True):
+                    for a, b, code, alone in zip(first[shared].tolist(), last[shared].tolist(), (mix(mine[shared]) % np.uint64(buckets * FINER)).tolist(), often.tolist(), strict=True):
                         found += [(doc, k, k + 1, -1) for k in range(a, b)] if alone else [(doc, a, b, code)]
             earliest: dict[bytes, int] = {}
             for doc, a, b, _ in found:
@@ -117,11 +126,11 @@ def _emit_segments(width: int, buckets: int):
                 piece, start = raw[a : b + width - 1], a - int(offsets[doc])
                 if ids[doc] == earliest[piece]:
                     alone = code < 0
-                    out.append((zlib.crc32(piece) % buckets if alone else code, doc, start, b - a, piece, alone))
+                    out.append((zlib.crc32(piece) % (buckets * FINER) if alone else code, doc, start, b - a, piece, alone))
                 elif out and out[-1][4] is None and out[-1][1] == doc and out[-1][2] + out[-1][3] == start:
                     out[-1] = (*out[-1][:3], out[-1][3] + b - a, None, False)
                 else:
-                    out.append((int(rows[doc]) % buckets, doc, start, b - a, None, False))
+                    out.append((int(rows[doc]) % (buckets * FINER), doc, start, b - a, None, False))
             if out:
                 bucket, doc, start, windows, piece, alone = zip(*out, strict=True)
                 yield pa.RecordBatch.from_pydict({
@@ -133,6 +142,29 @@ def _emit_segments(width: int, buckets: int):
     return run
 
 
+def _recurring(segments: list[bytes], width: int) -> list[bytes]:
+    """Leave out segments that share only their short string: none of their windows has the hash of another's."""
+    if not segments:
+        return segments
+    data = np.frombuffer(b"".join(segments), np.uint8)
+    sizes = np.array(list(map(len, segments)))
+    ends = np.cumsum(sizes)
+    up = _powers(len(data))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(data * up[:-1], dtype=np.uint64)))
+    hashes = (sums[width:] - sums[:-width]) * up[::-1][: len(data) - width + 1]
+    owner = np.repeat(np.arange(len(segments)), sizes)[: len(hashes)]
+    whole = np.flatnonzero(np.arange(len(hashes)) + width <= ends[owner])
+    _, code, count = np.unique(hashes[whole], return_inverse=True, return_counts=True)
+    kept = np.unique(owner[whole[count[code] > 1]])
+    return [segments[i] for i in kept.tolist()]
+
+
+def _powers(count: int) -> np.ndarray:
+    steps = np.full(count + 1, 0x9E3779B97F4A7C15, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
 def _earliest_documents(segments: list[bytes], docs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of the joined segments the earliest document with the window that starts there; where each begins."""
     text = np.frombuffer(b"\xff".join([*segments, b""]), np.uint8)
@@ -158,7 +190,7 @@ def _find_spans(width: int):
         for piece, doc in zip(pieces, ids.tolist(), strict=True):
             if piece is not None and doc < least.get(piece, LATEST + 1):
                 least[piece] = doc
-        compared = list({p: None for p, single in zip(pieces, alone, strict=True) if p is not None and not single})
+        compared = _recurring(list({p: None for p, single in zip(pieces, alone, strict=True) if p is not None and not single}), width)
         begins: dict[bytes, int] = {}
         if compared:
             earliest, at = _earliest_documents(compared, np.array([least[p] for p in compared], np.int64), width)
@@ -166,7 +198,7 @@ def _find_spans(width: int):
         whole = [p is None or doc > least[p] for p, doc in zip(pieces, ids.tolist(), strict=True)]
         spans = [np.stack((row, start, start + windows), axis=1)[whole]]
         for i in np.flatnonzero(~np.array(whole, bool)).tolist():
-            if not alone[i]:
+            if pieces[i] in begins:
                 begin = begins[pieces[i]]
                 late = np.concatenate(([0], earliest[begin : begin + windows[i]] < ids[i], [0])).astype(np.int8)
                 if late.any():
