@@ -156,7 +156,7 @@ def load_dimension(
     if target is None:
         wh.create(spec.table, written)
         report.created = True
-    else:
+    elif counts:
         wh.replace(spec.table, apply_changes(target, written, [sk]))
     return report
 
@@ -215,10 +215,10 @@ def load_fact(
     looked_up = lookup_dimensions(latest, wh, spec.lookups, as_of)
     facts = looked_up.select(*spec.columns, *[lk.surrogate_key for lk in spec.lookups])
     if target is None:
-        facts = facts.checkpoint(eager=True)
         wh.create(spec.table, facts)
-        return LoadReport(spec.table, inserted=facts.count(), created=True)
+        return LoadReport(spec.table, inserted=wh.read(spec.table).count(), created=True)
     changes_set = merge_changes(target, facts, keys, spec.stamp).checkpoint(eager=True)
     counts = {r["_action"]: r["n"] for r in changes_set.groupBy("_action").agg(F.count("*").alias("n")).collect()}
-    wh.replace(spec.table, apply_changes(target, changes_set, keys))
+    if counts:
+        wh.replace(spec.table, apply_changes(target, changes_set, keys))
     return LoadReport(spec.table, inserted=counts.get("insert", 0), updated=counts.get("update", 0))

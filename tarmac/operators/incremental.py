@@ -45,11 +45,6 @@ def changed_since(df: DataFrame, stamp: str, mark: int | str | None) -> DataFram
     return df.filter(F.col(stamp) > bound)
 
 
-def backdated_refresh(df: DataFrame, stamp: str, since: str | int) -> DataFrame:
-    """Rows changed after a caller-given time, which replaces the stored mark."""
-    return changed_since(df, stamp, since)
-
-
 def effective_mark(target: DataFrame | None, stamp: str, since: str | int | None) -> int | None:
     """The caller's time when given, else the target's high-water mark."""
     if since is not None:

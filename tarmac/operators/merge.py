@@ -68,8 +68,3 @@ def merge_if_newer(target: DataFrame, source: DataFrame, keys: Sequence[str], st
     """Upsert ``source`` into ``target``: replace only with strictly newer rows, insert unknown keys."""
     changes = merge_changes(target, source, keys, stamps)
     return MergeResult(apply_changes(target, changes, keys), changes)
-
-
-def union_changes(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Union by column name, keeping duplicates."""
-    return existing.unionByName(new)

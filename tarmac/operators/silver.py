@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +51,13 @@ def current_dimension(bronze: DataFrame, feed: str, lineage: bool = False) -> Da
     return rows if lineage else rows.drop(*LINE)
 
 
-def current_bookings(bronze: DataFrame, typed: bool = True) -> DataFrame:
-    """Latest row per booking among rows with both ids, by arrival, file, line."""
+def current_bookings(bronze: DataFrame, columns: Sequence[str] | None = None, typed: bool = True) -> DataFrame:
+    """Latest row per booking among rows with both ids, by arrival, file, line.
+
+    Name the ``columns`` a report uses: the whole row travels through the reduction, so Spark can't prune it there.
+    """
+    if columns is not None:
+        bronze = bronze.select(*dict.fromkeys(["booking_id", "passenger_id", *columns, *SEQUENCE]))
     kept = expect_or_drop(bronze, BOOKING_RULES)
     latest = latest_per_key(kept, ["booking_id"], SEQUENCE)
     return cast_columns(latest, BOOKING_TYPES) if typed else latest

@@ -24,15 +24,6 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.drop(*[c for c in cols if c in df.columns])
 
 
-def stamp_ingestion(df: DataFrame, column: str = "ingested_at_silver", now: Column | str = "_ingested_at") -> DataFrame:
-    """Add the silver stamp: by default the row's bronze arrival time."""
-    return df.withColumn(column, F.col(now) if isinstance(now, str) else now)
-
-
 def prefix_columns(df: DataFrame, prefix: str, cols: Sequence[str]) -> DataFrame:
     """Rename clashing columns to ``<prefix>_<col>``."""
     return df.withColumnsRenamed({c: f"{prefix}_{c}" for c in cols if c in df.columns})
-
-
-def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)

@@ -21,7 +21,7 @@ HOT_SHARE = 0.01
 
 def approx_distinct_passengers_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per airport: exact current bookings and an estimate of distinct passengers."""
-    cur = current_bookings(read_bronze(spark, tables_dir, "bookings"), typed=False)
+    cur = current_bookings(read_bronze(spark, tables_dir, "bookings"), ["airport_id"], typed=False)
     return cur.groupBy("airport_id").agg(
         F.count("*").alias("bookings"),
         F.approx_count_distinct("passenger_id", DISTINCT_RSD).cast("double").alias("approx_passengers"),
@@ -30,7 +30,7 @@ def approx_distinct_passengers_by_airport(spark: SparkSession, tables_dir: str)
 
 def approx_amount_quantiles_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per airport with priced bookings: how many, and estimated median and 95th percentile."""
-    cur = current_bookings(read_bronze(spark, tables_dir, "bookings")).filter(F.col("amount").isNotNull())
+    cur = current_bookings(read_bronze(spark, tables_dir, "bookings"), ["airport_id", "amount"]).filter(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.95], QUANTILE_ACCURACY)
     return cur.groupBy("airport_id").agg(F.count("*").alias("priced"), q.alias("q")).select(
         "airport_id", "priced", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")

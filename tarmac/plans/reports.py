@@ -18,7 +18,7 @@ from tarmac.sources.bronze import SEQUENCE, read_bronze
 
 def daily_revenue_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings and revenue per airport and booking date; NULL is a group of its own."""
-    cur = current_bookings(read_bronze(spark, tables_dir, "bookings"))
+    cur = current_bookings(read_bronze(spark, tables_dir, "bookings"), ["airport_id", "booking_date", "amount"])
     return cur.groupBy("airport_id", "booking_date").agg(
         F.count("*").alias("bookings"),
         F.sum("amount").alias("revenue"),
@@ -28,7 +28,7 @@ def daily_revenue_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current bookings per known flight against its seat count."""
     per_flight = (
-        current_bookings(read_bronze(spark, tables_dir, "bookings"), typed=False)
+        current_bookings(read_bronze(spark, tables_dir, "bookings"), ["flight_id"], typed=False)
         .filter(F.col("flight_id").isNotNull())
         .groupBy("flight_id")
         .agg(F.count("*").alias("bookings"))
@@ -47,7 +47,7 @@ def flight_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passenger_booking_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per passenger: current bookings, spend, booking date range and loyalty tier."""
     per_passenger = (
-        current_bookings(read_bronze(spark, tables_dir, "bookings"))
+        current_bookings(read_bronze(spark, tables_dir, "bookings"), ["booking_date", "amount"])
         .groupBy("passenger_id")
         .agg(
             F.count("*").alias("bookings"),
@@ -101,7 +101,7 @@ def _key_set(spark: SparkSession, tables_dir: str, feed: str, key: str, flag: st
 
 def orphan_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current bookings whose flight, passenger or airport is unknown to silver."""
-    cur = current_bookings(read_bronze(spark, tables_dir, "bookings"), typed=False).select(
+    cur = current_bookings(read_bronze(spark, tables_dir, "bookings"), ["flight_id", "airport_id"], typed=False).select(
         "booking_id", "flight_id", "passenger_id", "airport_id"
     )
     joined = (

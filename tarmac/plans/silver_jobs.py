@@ -45,8 +45,9 @@ class SilverJob:
 
     def stream(self, feed: str, max_files: int | None = None) -> DataFrame:
         schema = read_bronze(self.spark, self.tables_dir, feed).schema
-        glob = bronze_path(self.tables_dir, feed).rsplit("/", 1)[1]
-        return bronze_stream(self.spark, self.tables_dir, schema, glob, max_files)
+        # As a glob the path also stands for a table that is one file.
+        path = bronze_path(self.tables_dir, feed)
+        return bronze_stream(self.spark, f"{path[:-1]}[{path[-1]}]", schema, max_files)
 
     def refresh_bookings(self) -> FlowResult:
         return refresh_silver_bookings(self.spark, self.stream("bookings"), self.bookings_path, self.checkpoint("silver_bookings"))

@@ -29,12 +29,6 @@ def build_session(master: str | None = None, app: str = "tarmac", conf: dict | N
     return builder.getOrCreate()
 
 
-def apply_pipeline_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
-    for key, value in PIPELINE_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

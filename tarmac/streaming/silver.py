@@ -24,22 +24,20 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.values import utc_date
 from tarmac.operators.latest import latest_per_key
-from tarmac.operators.merge import merge_if_newer
+from tarmac.operators.merge import apply_changes, merge_changes, merge_if_newer
 from tarmac.operators.quality import ExpectationFailed, passes
 from tarmac.operators.silver import BOOKING_RULES, DIMENSION_RULES, SILVER_SEQUENCE, silver_bookings, silver_rows
 from tarmac.sources.bronze import FEED_KEYS, SEQUENCE
 from tarmac.sources.warehouse import Warehouse
+from tarmac.streaming.progress import all_progress
 
 
-def bronze_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                  max_files: int | None = None) -> DataFrame:
-    """Rows appended to a bronze Parquet folder as a stream (optionally only files matching a glob)."""
+def bronze_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """Rows appended to a bronze Parquet folder as a stream; ``path`` may be a glob."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -73,9 +71,8 @@ def refresh_silver_bookings(spark: SparkSession, bronze: DataFrame, table_path:
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
     totals: dict[str, int] = {}
-    for progress in query.recentProgress:
+    for progress in all_progress(query):
         row = (progress.observedMetrics or {}).get("bookings_rules")
         for name, value in (row.asDict() if row is not None else {}).items():
             totals[name] = totals.get(name, 0) + int(value)
@@ -113,9 +110,10 @@ class KeyedFlow:
             self.wh.create(self.table, current)
             changed = current.select(self.key)
         else:
-            merged = merge_if_newer(target, current, [self.key], SILVER_SEQUENCE)
-            changed = merged.changes.select(self.key).checkpoint(eager=True)
-            self.wh.replace(self.table, merged.table)
+            changes = merge_changes(target, current, [self.key], SILVER_SEQUENCE).checkpoint(eager=True)
+            changed = changes.select(self.key)
+            if not changes.isEmpty():
+                self.wh.replace(self.table, apply_changes(target, changes, [self.key]))
         if self.on_change is not None:
             self.on_change(self.feed, changed)
         if first_bad is not None:
