@@ -19,6 +19,8 @@ from tarmac.llm.shingles import mix, text_runs
 
 FREQUENT = 255
 """Rank of frequent hashes; others rank by the logarithm of their number of documents."""
+BATCH_BYTES = 1 << 23
+"""Texts whose hashes are dealt together, which bounds a task's memory; a longer text is dealt by itself."""
 FREQUENT_SHARE = 256
 """A hash in over 1/256 of a batch's documents ranks as frequent; its documents are not sent to one task."""
 
@@ -49,11 +51,9 @@ def _deal(hash_sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], bucket
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (whole.slice(part.start, part.stop - part.start) for whole in batches for part in text_runs(whole.column(1), BATCH_BYTES)):
             rows = len(batch)
-            parts = [(part.start, *hash_sets(batch.column(1)[part])) for part in text_runs(batch.column(1))]
-            owner = np.concatenate([np.zeros(0, int), *(low + owner for low, owner, _ in parts)])
-            hashes = np.concatenate([np.zeros(0, np.uint64), *(hashes for _, _, hashes in parts)])
+            owner, hashes = hash_sets(batch.column(1))
             sizes = np.bincount(owner, minlength=rows)
             sets = np.zeros(rows, np.uint64)
             np.add.at(sets, owner, mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))

@@ -55,13 +55,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_runs(texts: pa.Array) -> Iterator[slice]:
-    """Runs of texts of about ``RUN_BYTES``, to work on one after another; a longer text is a run by itself."""
+def text_runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[slice]:
+    """Runs of texts of about ``size`` bytes, to work on one after another; a longer text is a run by itself."""
     ends = np.cumsum(np.diff(text_bytes(texts)[1]))
     low = 0
     while low < len(texts):
         before = ends[low - 1] if low else 0
-        high = max(low + 1, int(np.searchsorted(ends, before + RUN_BYTES, "right")))
+        high = max(low + 1, int(np.searchsorted(ends, before + size, "right")))
         yield slice(low, high)
         low = high
 
