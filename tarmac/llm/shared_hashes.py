@@ -22,7 +22,7 @@ FREQUENT = 255
 BATCH_BYTES = 1 << 23
 """Texts whose hashes are dealt together, which bounds a task's memory; a longer text is dealt by itself."""
 FREQUENT_SHARE = 256
-"""A hash in over 1/256 of a batch's documents ranks as frequent; its documents are not sent to one task."""
+"""Unless told otherwise, a hash in over 1/256 of a batch's documents ranks as frequent."""
 
 _ABOUT = "batch bigint, docs array<int>, ids array<bigint>, sizes array<int>, sets array<bigint>"
 _KEPT = "steps array<int>, tokens array<int>, kept_steps array<int>, kept_keys array<bigint>"
@@ -46,7 +46,7 @@ def _row(schema_values: dict[str, object]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(schema_values)
 
 
-def _deal(hash_sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], buckets: int):
+def _deal(hash_sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], buckets: int, share: int):
     """Map side: deal each batch's hashes into buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,13 +61,13 @@ def _deal(hash_sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], bucket
             ids = batch.column(0).cast(pa.int64()).fill_null(-(2**63)).to_numpy(zero_copy_only=False)
             bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             _, code, found = np.unique(hashes, return_inverse=True, return_counts=True)
-            often = found[code] > max(8, rows // FREQUENT_SHARE)
+            often = found[code] > max(8, rows // share)
             where = np.where(often, owner % buckets, bucket)
             order = np.argsort(where, kind="stable")
             where, owner, often = where[order], owner[order], often[order]
             low, home = (hashes[order] & np.uint64(0xFFFFFFFF)).astype(np.uint32), bucket[order]
             edges = np.searchsorted(where, np.arange(buckets + 1))
-            once = np.unique(hashes[found[code] > max(8, rows // FREQUENT_SHARE)])
+            once = np.unique(hashes[found[code] > max(8, rows // share)])
             once_home = (once >> np.uint64(32)) % np.uint64(buckets)
             for b in range(buckets):
                 part = slice(edges[b], edges[b + 1])
@@ -151,11 +151,14 @@ def hash_codes(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
 
 
-def shared_hashes(docs: DataFrame, hash_sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], buckets: int) -> DataFrame:
+def shared_hashes(
+    docs: DataFrame, hash_sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], buckets: int, share: int = FREQUENT_SHARE
+) -> DataFrame:
     """One row per document: the size and identity of its hash set, and the hashes it shares, from rare to frequent.
 
     ``hash_sets`` gives the distinct hashes of each text of a column and the text index of each. Each entry of
-    ``keys`` holds a rank in its top byte and the hash's code (``hash_codes``) below it.
+    ``keys`` holds a rank in its top byte and the hash's code (``hash_codes``) below it. Hashes in over 1/``share`` of
+    some batch's documents have the rank ``FREQUENT``, and no task gets the list of their documents.
     """
-    dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_deal(hash_sets, buckets), _BUCKET_TYPE)
+    dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_deal(hash_sets, buckets, share), _BUCKET_TYPE)
     return dealt.groupBy("bucket").applyInArrow(_rank, _BATCH_TYPE).groupBy("batch").applyInArrow(_assemble_sets, _SET_TYPE)

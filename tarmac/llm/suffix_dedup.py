@@ -21,8 +21,10 @@ from tarmac.llm.shingles import distinct_hashes, mix, text_bytes
 from tarmac.llm.suffix_merge import repeat_classes
 from tarmac.session import shared_folder
 
-GRAM_BYTES = 32
+GRAM_BYTES = 24
 """Two documents are compared only where they share a string of this length."""
+FREQUENT_SHARE = 20
+"""Strings in over a twentieth of a batch's documents are compared window by window, spread over all tasks."""
 FINER = 16
 """Each bucket is compared in so many parts, to bound the memory of a task."""
 BLOCK_BYTES = 1 << 19
@@ -245,7 +247,7 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     copies = narrow.join(first, ["a", "b"]).where((F.col("doc_id") > F.col("first")) & (F.col("size") >= width))
     copies = copies.selectExpr("row", "0 as start", "size as stop").distinct().checkpoint()
 
-    table = shared_hashes(keyed.select(F.col("row").alias("doc_id"), "text"), _hash_sets(width), buckets)
+    table = shared_hashes(keyed.select(F.col("row").alias("doc_id"), "text"), _hash_sets(width), buckets, FREQUENT_SHARE)
     keys = table.where(F.size("keys") > 0).selectExpr("doc_id as row", "keys").join(copies, "row", "left_anti").dropDuplicates(["row"]).checkpoint()
     segments = keyed.join(keys, "row").select("row", F.col("doc_id").cast("long"), "text", "keys").mapInArrow(_emit_segments(width, buckets), _SEGMENT_TYPE)
     spans = segments.groupBy("bucket").applyInArrow(_find_spans(width), _SPAN_TYPE).unionByName(copies)
