@@ -9,8 +9,8 @@ from collections.abc import Iterator, Sequence
 from functools import cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-KNOWN_WORDS = 300_000
-"""Words remembered at a time, about 75 MB."""
+KNOWN_WORDS = 1_000_000
+"""Words remembered at a time, about 200 MB."""
 SLICE_CHARS = 4_000_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
