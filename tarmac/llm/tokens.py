@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -13,6 +14,25 @@ KNOWN_WORDS = 1_000_000
 """Words remembered at a time, about 200 MB."""
 SLICE_CHARS = 4_000_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_LINES = re.compile(r" ?\S+(?:\n\S+)+")
+_MARKS = string.punctuation.replace("'", "")
+"""What tokenizers split from the letters before it; an apostrophe may start a unit with letters after it."""
+
+
+class _Letters(dict[int, str]):
+    """What the model sees for each letter within a word, or ``NO_LETTER`` if the word would be split there."""
+
+    NO_LETTER = "\0"
+
+    def __init__(self, split: Callable[[str], list[str]]):
+        super().__init__()
+        self._split = split
+        self.start = split(" a")[0][:-1]
+
+    def __missing__(self, code: int) -> str:
+        units = self._split(" a" + chr(code))
+        self[code] = units[0][len(self.start) + 1 :] if len(units) == 1 else self.NO_LETTER
+        return self[code]
 
 
 class WordCache:
@@ -26,38 +46,61 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ends = dict(zip(",.", self._whole([",", "."]), strict=True))
         self._known: dict[str, bytes] = {}
+        self._ends: dict[str, bytes] = {}
+        self._odd: set[str] = set()
+        self._table = _Letters(lambda text: [unit for unit, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)])
+        letter, lines = self._whole(["a", "a\na"])
+        self._line_end = lines[len(letter) : -len(letter)]
 
     def _whole(self, texts: Sequence[str]) -> Iterator[bytes]:
         """Ids by the full tokenizer."""
         return (array("I", x.ids).tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    def _letters(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words of letters only, normalized and split in one go: each should be one unit of the model."""
-        text = " " + " ".join(words)
-        if self._tokenizer.normalizer:
-            text = self._tokenizer.normalizer.normalize_str(text)
-        units = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        if len(units) != len(words):
-            return self._whole([" " + w for w in words])
-        tokenize = self._tokenizer.model.tokenize
-        return (array("I", [token.id for token in tokenize(unit)]).tobytes() for unit, _ in units)
+    def _learn_letters(self, words: list[str]) -> None:
+        """Remember words of letters that are one unit of the model, and note those that are not as odd."""
+        text = "\n".join(words).replace(" ", "")
+        normalizer, tokenize, start = self._tokenizer.normalizer, self._tokenizer.model.tokenize, self._table.start
+        plain = [normalizer.normalize_str(w) for w in text.split("\n")] if normalizer else text.split("\n")
+        for word, letters in zip(words, plain, strict=True):
+            unit = letters.translate(self._table)
+            if _Letters.NO_LETTER in unit:
+                self._odd.add(word)
+            else:
+                unit = unit if word[0] == " " else start + unit
+                self._known[word] = array("I", [token.id for token in tokenize(unit)]).tobytes()
+
+    def _learn_rest(self, words: list[str]) -> None:
+        self._known.update(zip(words, self._whole([w[1:] if w[0] == " " else " " + w for w in words]), strict=True))
 
     def _learn(self, words: set[str]) -> None:
-        """Remember new words; one that starts with a space is the first of a text and has none before it there."""
-        known = self._known
+        """Remember new words; one that starts with a space follows no space in its text."""
+        known, ends, odd = self._known, self._ends, self._odd
         if len(known) > KNOWN_WORDS:
             known.clear()
-        # Letters and a closing comma or full stop are separate units for the tokenizer too.
-        ended = [w for w in words if w[-1] in ",." and w[:-1].isalpha()]
-        words = (words - set(ended)) | ({w[:-1] for w in ended} - known.keys())
-        letters = [w for w in words if w.isalpha()]
-        for low in range(0, len(letters), 1000):
-            known.update(zip(letters[low : low + 1000], self._letters(letters[low : low + 1000]), strict=True))
-        rest = [w for w in words if not w.isalpha()]
-        known.update(zip(rest, self._whole([w[1:] if w[0] == " " else " " + w for w in rest]), strict=True))
-        known.update((w, known[w[:-1]] + self._ends[w[-1]]) for w in ended)
+            ends.clear()
+            odd.clear()
+        # Single line ends stand between words as well, only with ids of their own.
+        lines = {w: w.replace("\n", "\n ").split("\n") for w in words if "\n" in w and _LINES.fullmatch(w)}
+        letters, ended, rest = set(), [], []
+        for word in (words - lines.keys()).union(*lines.values()) - known.keys():
+            stem = word.rstrip(_MARKS)
+            if not stem[stem[:1] == " " :].isalpha():
+                rest.append(word)
+                continue
+            if len(stem) < len(word):
+                ended.append((word, stem, word[len(stem) :]))
+            if stem not in known:
+                letters.add(stem)
+        self._learn_letters(list(letters - odd))
+        if odd:  # what follows them may belong to their last unit
+            rest += [word for word, stem, _ in ended if stem in odd] + list(letters & odd)
+            ended = [x for x in ended if x[1] not in odd]
+        self._learn_rest(rest)
+        new = list({end for _, _, end in ended} - ends.keys())
+        ends.update(zip(new, self._whole(new), strict=True))
+        known.update((word, known[stem] + ends[end]) for word, stem, end in ended)
+        known.update((word, self._line_end.join([known[part] for part in parts])) for word, parts in lines.items())
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers in native order; a None text has none."""
