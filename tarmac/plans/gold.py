@@ -61,12 +61,12 @@ def booking_versions(bronze: DataFrame) -> DataFrame:
 
 
 class GoldJob:
-    """Inputs and a warehouse for one gold job run."""
+    """Inputs and a warehouse for gold loads, in a new folder or in the ``folder`` of earlier loads."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, name: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, name: str, folder: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.wh = Warehouse(spark, run_folder(spark, name))
+        self.wh = Warehouse(spark, folder or run_folder(spark, name))
         self._versions: dict[str, DataFrame] = {}
 
     def versions(self, feed: str) -> DataFrame:

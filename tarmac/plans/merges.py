@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tarmac.operators.latest import earliest_per_key, latest_per_key
 from tarmac.operators.merge import merge_if_newer
 from tarmac.operators.quality import ExpectationFailed, passes, rule_report
 from tarmac.operators.silver import DIMENSION_RULES
+from tarmac.plans.gold import RUN_2, GoldJob
 from tarmac.session import run_folder
 from tarmac.sources.bronze import DIMENSION_FEEDS, SEQUENCE, data_columns, read_bronze
 from tarmac.sources.warehouse import Warehouse
@@ -76,11 +79,18 @@ def guard_dimension_loads(report: DataFrame) -> None:
         raise ExpectationFailed(broken["rule"], broken["violations"], broken["first_failing_date"])
 
 
+def load_checked_dimensions(job: GoldJob, report: DataFrame, runs: list[str]) -> None:
+    """Load all dimensions, or raise for a broken rule of ``report`` and write none."""
+    guard_dimension_loads(report)
+    for feed in DIMENSION_FEEDS:
+        job.load_dimension(feed, runs)
+
+
 def expect_or_fail_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fail-rule report; when a rule is broken the guarded dimension loads write nothing."""
+    """Fail-rule report of a dimension load; a broken rule stops the load before it writes and is logged by name."""
     report = check_dimension_rules(spark, tables_dir).checkpoint(eager=True)
     try:
-        guard_dimension_loads(report)
-    except ExpectationFailed:
-        pass
+        load_checked_dimensions(GoldJob(spark, tables_dir, "checked-dimensions"), report, [RUN_2])
+    except ExpectationFailed as failure:
+        logging.getLogger(__name__).error("no dimension loaded: %s", failure)
     return report

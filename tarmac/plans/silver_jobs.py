@@ -28,12 +28,15 @@ BUSINESS_VIEW = "silver_business_materialized"
 
 
 class SilverJob:
-    """Checkpoints, tables and flows of one silver pipeline."""
+    """Checkpoints, tables and flows of one silver pipeline.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, name: str):
+    Each object starts from nothing in a new folder, unless ``folder`` names the one of an earlier run to go on with.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, name: str, folder: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.root = run_folder(spark, name)
+        self.root = (folder or run_folder(spark, name)).rstrip("/")
         self.wh = Warehouse(spark, self.root)
 
     def checkpoint(self, flow: str) -> str:
@@ -155,9 +158,7 @@ def stream_business_view_refresh(spark: SparkSession, tables_dir: str) -> DataFr
     view = BusinessViewMaintainer(job.wh, BUSINESS_VIEW, job.bookings_path, tables)
 
     def bookings_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = silver_bookings_rows_of(batch, lineage=True)
-        rows.write.mode("append").parquet(job.bookings_path)
-        view.on_bookings(rows)
+        view.on_bookings(silver_bookings_rows_of(batch, lineage=True), batch_id)
 
     for feed in DIMENSION_FEEDS:
         KeyedFlow(job.wh, feed, tables[feed], fail_on_null_key=False, on_change=view.on_dimension).run(
@@ -170,4 +171,4 @@ def stream_business_view_refresh(spark: SparkSession, tables_dir: str) -> DataFr
         .start()
     )
     query.awaitTermination()
-    return job.wh.read(BUSINESS_VIEW)
+    return job.wh.read(BUSINESS_VIEW).drop("batch_id")

@@ -10,18 +10,19 @@ session; with the in-memory catalog they live as long as the session.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 class Warehouse:
-    """A catalog database whose tables live under one root folder."""
+    """A catalog database whose tables live under one root folder, which also decides its name."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"tarmac_{uuid.uuid4().hex[:12]}"
+        self.database = database or f"tarmac_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/{self.database}'")
 
     def name(self, table: str) -> str:

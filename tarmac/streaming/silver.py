@@ -93,7 +93,8 @@ class KeyedFlow:
         self.key = FEED_KEYS[feed]
         self.rule_name, self.rule = DIMENSION_RULES[feed]
         self.fail_on_null_key = fail_on_null_key
-        # Called with the keys a batch changed, after the table is replaced.
+        # Called with the keys of a batch after the table is replaced. A repeated batch changes nothing here, yet its
+        # first attempt may have ended before the call, so all its keys are named each time.
         self.on_change = on_change
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
@@ -108,14 +109,12 @@ class KeyedFlow:
         target = self.wh.read(self.table)
         if target is None:
             self.wh.create(self.table, current)
-            changed = current.select(self.key)
         else:
             changes = merge_changes(target, current, [self.key], SILVER_SEQUENCE).checkpoint(eager=True)
-            changed = changes.select(self.key)
             if not changes.isEmpty():
                 self.wh.replace(self.table, apply_changes(target, changes, [self.key]))
         if self.on_change is not None:
-            self.on_change(self.feed, changed)
+            self.on_change(self.feed, current.select(self.key))
         if first_bad is not None:
             raise ExpectationFailed(self.rule_name, first_failing_date=first_bad, detail=f"feed {self.feed}")
 
@@ -211,10 +210,11 @@ def run_quality_counts(wh: Warehouse, streams: dict[str, DataFrame], checkpoint:
 class BusinessViewMaintainer:
     """Keeps the stored business view current as silver batches arrive.
 
-    New bookings rows are joined to the current dimensions and appended; when a
-    dimension batch changes some keys, only the view rows for those keys are
-    recomputed from silver bookings. Inner-join semantics are kept throughout,
-    so the stored view always equals a full recomputation.
+    New bookings rows are joined to the current dimensions and added; when a
+    dimension batch arrives, only the view rows for its keys are recomputed
+    from silver bookings. Inner-join semantics are kept throughout, so the
+    stored view always equals a full recomputation. Bookings and view rows carry
+    their ``batch_id``, by which a repeated batch replaces what it stored before.
     """
 
     KEYS = {"flights": "flight_id", "passengers": "passenger_id", "airports": "airport_id"}
@@ -238,17 +238,15 @@ class BusinessViewMaintainer:
         return business_view(bookings, dims["flights"], dims["passengers"], dims["airports"])
 
     def _store(self, rows: DataFrame, keep: DataFrame | None) -> None:
-        current = self.wh.read(self.view)
-        if current is None:
-            self.wh.create(self.view, rows)
-        else:
-            base = current if keep is None else keep
-            self.wh.replace(self.view, base.unionByName(rows.select(*current.columns)))
+        self.wh.replace(self.view, rows if keep is None else keep.unionByName(rows))
 
-    def on_bookings(self, new_rows: DataFrame) -> None:
-        joined = self._join(new_rows)
+    def on_bookings(self, new_rows: DataFrame, batch_id: int) -> None:
+        new_rows.write.mode("overwrite").parquet(f"{self.bookings_path}/batch_id={batch_id}")
+        of_batch = F.col("batch_id") == batch_id
+        joined = self._join(read_silver_bookings(self.wh.spark, self.bookings_path).filter(of_batch))
         if joined is not None:
-            self._store(joined, None)
+            current = self.wh.read(self.view)
+            self._store(joined, None if current is None else current.filter(~of_batch))
 
     def on_dimension(self, feed: str, changed_keys: DataFrame) -> None:
         key = self.KEYS[feed]
