@@ -59,11 +59,10 @@ class WordCache:
 
     def _learn_letters(self, words: list[str]) -> None:
         """Remember words of letters that are one unit of the model, and note those that are not as odd."""
-        text = "\n".join(words).replace(" ", "")
         normalizer, tokenize, start = self._tokenizer.normalizer, self._tokenizer.model.tokenize, self._table.start
-        plain = [normalizer.normalize_str(w) for w in text.split("\n")] if normalizer else text.split("\n")
-        for word, letters in zip(words, plain, strict=True):
-            unit = letters.translate(self._table)
+        for word in words:
+            letters = word.lstrip(" ")
+            unit = (normalizer.normalize_str(letters) if normalizer else letters).translate(self._table)
             if _Letters.NO_LETTER in unit:
                 self._odd.add(word)
             else:

@@ -76,3 +76,16 @@ def test_no_documents_give_no_parts(spark, tokenizer_dir, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert write_token_files(docs, str(tokenizer_dir / FILES[1]), str(tmp_path), 1)["parts"] == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_words_with_odd_letters_and_ends_keep_their_ids(name, tokenizer_dir):
+    """Letters that normalizing splits or joins, marks after them, and line ends, in random order."""
+    parts = ["a", "The", "é", "ß", "İ", "क़", "ᄀ", "ᅡ", "́", "中", "1", "'s", "'", ".", "$$$", "|>", "<|endoftext|>"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices([*parts, " ", "  ", "\n", "\r\n", "\t", "\xa0"], k=draw.randint(0, 25))) for _ in range(5000)]
+    path = str(tokenizer_dir / name)
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    cache = word_cache(path)
+    found = [ids for low in range(0, len(texts), 500) for ids in cache.encode(texts[low : low + 500])]
+    assert found == [np.array(x.ids, np.uint32).tobytes() for x in whole]
