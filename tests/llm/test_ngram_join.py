@@ -3,13 +3,14 @@ import re
 
 import pytest
 
+from tarmac.llm import ngram_join
 from tarmac.llm.ngram_join import one_per_group, similar_groups
 
 SCHEMA = "doc_id long, text string, lang string, component_id int"
 
 
 def brute_force(rows):
-    """doc_id -> (set size, least doc_id reachable), comparing every pair."""
+    """doc_id -> (set size, least doc_id reachable, other distinct sets linked), comparing every pair."""
     sets = {}
     for doc, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -24,7 +25,12 @@ def brute_force(rows):
             if (group[a], group[b]) != (low, low):
                 group[a] = group[b] = low
                 changed = True
-    return {d: (len(sets[d]), group[d]) for d in sets}
+    partners = {d: set() for d in sets}
+    for a, b in links:
+        if sets[a] != sets[b]:
+            partners[a].add(frozenset(sets[b]))
+            partners[b].add(frozenset(sets[a]))
+    return {d: (len(sets[d]), group[d], len(partners[d])) for d in sets}
 
 
 def made_up_rows():
@@ -47,16 +53,27 @@ def made_up_rows():
 def test_groups_equal_brute_force(spark):
     rows = made_up_rows()
     got = similar_groups(spark.createDataFrame(rows, SCHEMA).repartition(3), 5, 75).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == brute_force(rows)
     assert len(got) == len(rows)
 
 
 def test_groups_of_real_prose_equal_brute_force(small_docs):
     rows = [(r.doc_id, r.text) for r in small_docs.collect()]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(small_docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_groups(small_docs).collect()}
     assert got == brute_force(rows)
 
 
+def test_every_link_of_a_large_group_counts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART_SETS", 16)
+    words = [f"w{i}" for i in range(100)]
+    # Each text changes one or two places of the same made-up text; texts far from each other stay unlinked.
+    rows = [(i, " ".join(f"x{i}" if j in (i, 3 * i % 100) else w for j, w in enumerate(words))) for i in range(60)]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = brute_force(rows)
+    assert got == expected
+    assert 0 < min(n for *_, n in expected.values()) < max(n for *_, n in expected.values())
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     rows = [(None, "a b c d e f", None, 1), (2, "a b c d e f", None, 1), (2, "a b c d e f", None, 1), (None, None, None, 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
