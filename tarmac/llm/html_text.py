@@ -112,10 +112,10 @@ class _Page(HTMLParser):
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one line each; empty if there is none.
 
-    Every block gives points for its commas and length, less its share of link text, to its container and half of
-    them to the next one up. The container with most points wins; if it lies in an ``article`` or ``main``, that
-    whole element does. Siblings with a fifth of the winner's points, and sibling paragraphs that are mostly plain
-    text, are kept too. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments
+    Every block gives points for its commas and length, less its share of link text, to its container, half of them to
+    the next one up, a third to the one above and so on. The container with most points wins; if it lies in an
+    ``article`` or ``main``, that whole element is the text. Otherwise what stands around the winner is kept too, short
+    or long, unless it is mostly links. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments
     never count.
     """
     page = _Page()
@@ -126,9 +126,10 @@ def main_text(html: str | None) -> str:
         plain = 1 - link_chars / len(text)
         points = (1 + text.count(",") + len(text) / 100) * plain
         box = node.parent if node.parent and node.tag not in ("", "article", "body", "div", "main", "section", "td") else node
-        box.score += points
-        if box.parent:
-            box.parent.score += points / 2
+        for steps, up in enumerate(box.ancestors(), 1):
+            if box.in_article and not up.in_article:
+                break
+            up.score += points / steps
         for up in node.ancestors():
             up.chars += len(text)
             up.link_chars += link_chars
@@ -136,17 +137,23 @@ def main_text(html: str | None) -> str:
     if not boxes:
         return ""
     worth = {box: box.score * (1 - box.link_chars / max(1, box.chars)) for box in boxes}
-    best = max(boxes, key=worth.__getitem__)
+    # A whole page wins only if nothing in it can: it would bring its menus along.
+    best = max(boxes, key=lambda box: (box.tag not in ("", "html", "body"), worth[box]))
     best = next((up for up in reversed([*best.ancestors()]) if up.tag in ("article", "main")), best)
+    around = set() if best.tag in ("article", "main") else set(best.ancestors())
 
-    def kept(box: _Node) -> bool:
-        if box is best or best.tag in ("article", "main") or box.parent is not best.parent:
-            return box is best
-        linked = box.link_chars / max(1, box.chars)
-        return worth[box] >= max(1.0, 0.2 * worth[best]) or (box.tag in ("p", "h1", "h2", "h3") and linked < 0.25)
-
-    chosen = {box for box in boxes if kept(box)}
-    return "\n".join(text for node, text, _ in page.blocks if not chosen.isdisjoint(node.ancestors()))
+    def kept(node: _Node, text: str, link_chars: int) -> bool:
+        below = None
+        for up in node.ancestors():
+            if up is best:
+                return True
+            if up in around:
+                chars, linked = (below.chars, below.link_chars) if below else (len(text), link_chars)
+                return 2 * linked <= chars
+            below = up
+        return False
+
+    return "\n".join(block[1] for block in page.blocks if kept(*block))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

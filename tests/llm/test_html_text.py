@@ -21,6 +21,16 @@ def test_best_container_and_its_siblings():
     assert main_text(page) == "\n".join([long.strip()] * 3)
 
 
+def test_nothing_of_an_article_in_nested_containers_is_lost():
+    long = "Plain prose, with commas, that goes on for a while and says what there is to say."
+    menu = "<div><a href='a'>One story</a> <a href='b'>Another story</a></div>"
+    for count in (2, 12):
+        parts = "".join(f"<div><div><div><p>{i} {long}</p></div></div></div>" for i in range(count))
+        short = "<div><h2>Short</h2><ul><li>a</li></ul></div><div><table><tr><td>1</td></tr></table></div>"
+        page = f"<body><div>{menu}<div id='content'>{parts}{short}</div></div></body>"
+        assert main_text(page).split("\n") == [*(f"{i} {long}" for i in range(count)), "Short", "a", "1"]
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == ""
     assert main_text("just text") == "just text"
