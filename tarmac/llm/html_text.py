@@ -20,21 +20,30 @@ DROPPED_TAGS = frozenset(
 )
 PARAGRAPH_ENDS = BLOCK_TAGS - {"body", "html"}
 """Opening one of these ends an open paragraph."""
-DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer masthead menu modal nav navbar navigation newsletter notice notices overlay popup promo promoted related "
-    "replies respond share sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget".split()
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+DROPPED_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu "
+    "modal nav navbar navigation newsletter notice notices overlay popup promo promoted related share sharing sidebar signup "
+    "skyscraper social sponsor sponsored subscribe toolbar widget".split()
 )
-"""Words in a class or id that mark what surrounds an article."""
+"""Words that mark what surrounds an article, if a class or an id consists of nothing else."""
 _NAME_WORDS = re.compile(r"[a-z]+")
 
 
+def _marks(name: str, words: frozenset[str]) -> bool:
+    """Whether a class or id says only these words: ``cookie-notice`` does, ``has-sidebar`` doesn't."""
+    found = _NAME_WORDS.findall(name)
+    return bool(found) and words.issuperset(found)
+
+
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "in_article", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "marked", "in_marked", "has_article", "in_article", "score", "plain", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool):
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool, marked: bool = False):
         self.tag, self.parent = tag, parent
         self.dropped = dropped or bool(parent and parent.dropped)
+        self.marked, self.in_marked = marked, marked or bool(parent and parent.in_marked)
+        self.has_article, self.plain = False, 0
         self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
         self.score, self.chars, self.link_chars = 0.0, 0, 0
 
@@ -70,11 +79,13 @@ class _Page(HTMLParser):
         if tag not in BLOCK_TAGS and tag not in DROPPED_TAGS and not any(k in ("class", "id", "hidden", "style") for k, _ in attrs):
             return
         named = {k: v or "" for k, v in attrs}
-        words = _NAME_WORDS.findall(f"{named.get('class', '')} {named.get('id', '')}".lower())
+        names = f"{named.get('class', '')} {named.get('id', '')}".lower().split()
         hidden = "hidden" in named or "display:none" in named.get("style", "").replace(" ", "").lower()
-        dropped = tag in DROPPED_TAGS or hidden or (tag not in ("html", "body", "article", "main") and not DROPPED_NAMES.isdisjoint(words))
-        dropped = dropped or (not self.here.in_article and (tag == "header" or (tag == "div" and "header" in words)))
-        if tag not in BLOCK_TAGS and not dropped:
+        named_out = tag not in ("html", "body", "article", "main") and any(_marks(name, DROPPED_NAMES) for name in names)
+        dropped = tag in DROPPED_TAGS or hidden or (named_out and any(_marks(name, COMMENT_NAMES) for name in names))
+        dropped = dropped or (not self.here.in_article and tag == "header")
+        marked = named_out or (not self.here.in_article and tag == "div" and "header" in names)
+        if tag not in BLOCK_TAGS and not dropped and not marked:
             return
         if tag in BLOCK_TAGS:
             self.end_block()
@@ -85,9 +96,12 @@ class _Page(HTMLParser):
                     if node.tag in BLOCK_TAGS:
                         break
         if tag not in VOID_TAGS:
-            if dropped:
+            if dropped or marked:
                 self.end_block()
-            self.here = _Node(tag, self.here, dropped)
+            self.here = _Node(tag, self.here, dropped, marked)
+            if tag in ("article", "main") and not self.here.dropped:
+                for node in self.here.ancestors():
+                    node.has_article = True
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -109,6 +123,23 @@ class _Page(HTMLParser):
                 self.link_chars += len(data.strip())
 
 
+def _unmarked(blocks: list[tuple[_Node, str, int]]) -> list[tuple[_Node, str, int]]:
+    """The blocks outside marked elements; a mark doesn't count on what holds an article or most of the plain text."""
+    if not any(node.in_marked for node, _, _ in blocks):
+        return blocks
+    inside = any(node.in_article for node, _, _ in blocks)
+    total = 0
+    for node, text, link_chars in blocks:
+        if node.in_article == inside:
+            total += len(text) - link_chars
+            for up in node.ancestors():
+                up.plain += len(text) - link_chars
+    return [
+        block for block in blocks
+        if not block[0].in_marked or not any(up.marked and not up.has_article and 2 * up.plain <= total for up in block[0].ancestors())
+    ]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one line each; empty if there is none.
 
@@ -116,13 +147,14 @@ def main_text(html: str | None) -> str:
     the next one up, a third to the one above and so on. The container with most points wins; if it lies in an
     ``article`` or ``main``, that whole element is the text. Otherwise what stands around the winner is kept too, short
     or long, unless it is mostly links. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments
-    never count.
+    never count. A class or id alone drops no element that holds an article or most of the plain text, except comments.
     """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    for node, text, link_chars in page.blocks:
+    blocks = _unmarked(page.blocks)
+    for node, text, link_chars in blocks:
         plain = 1 - link_chars / len(text)
         points = (1 + text.count(",") + len(text) / 100) * plain
         box = node.parent if node.parent and node.tag not in ("", "article", "body", "div", "main", "section", "td") else node
@@ -133,7 +165,7 @@ def main_text(html: str | None) -> str:
         for up in node.ancestors():
             up.chars += len(text)
             up.link_chars += link_chars
-    boxes = list(dict.fromkeys(up for node, _, _ in page.blocks for up in node.ancestors()))
+    boxes = list(dict.fromkeys(up for node, _, _ in blocks for up in node.ancestors()))
     if not boxes:
         return ""
     worth = {box: box.score * (1 - box.link_chars / max(1, box.chars)) for box in boxes}
@@ -153,7 +185,7 @@ def main_text(html: str | None) -> str:
             below = up
         return False
 
-    return "\n".join(block[1] for block in page.blocks if kept(*block))
+    return "\n".join(block[1] for block in blocks if kept(*block))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

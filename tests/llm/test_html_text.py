@@ -31,6 +31,15 @@ def test_nothing_of_an_article_in_nested_containers_is_lost():
         assert main_text(page).split("\n") == [*(f"{i} {long}" for i in range(count)), "Short", "a", "1"]
 
 
+def test_names_around_an_article_do_not_drop_it():
+    text = "Title & more\nFirst, part of it. Goes on\nSecond bold <x>."
+    for name in ("content has-sidebar", "elementor-widget", "share-enabled", "has-header", "widget", "header"):
+        assert main_text(f"<div class='{name}'>{ARTICLE}</div><div class='ad'>Buy, now</div>") == text
+        assert main_text(f"<div id='{name}'><p>All there is, to read.</p></div><div class='ad'>Buy</div>") == "All there is, to read."
+    comments = "<div id='comments'><article>" + "A long, loud comment. " * 50 + "</article></div>"
+    assert main_text(f"<div><p>Short text.</p><div class='cookie-notice'>Cookies</div></div>{comments}") == "Short text."
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == ""
     assert main_text("just text") == "just text"
