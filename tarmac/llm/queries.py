@@ -26,8 +26,8 @@ URL_RULES = [
     UrlRule("block", "net", "/es/"),
     UrlRule("block", "net", "/fr/"),
 ]
-SPAM_GLOBS = ["*spam*/**", "*bets*/**", "*casino*/**", "*pills*/**"]
-"""Blocked where no rule decides: hosts that name what they advertise."""
+SPAM_GLOBS = [f"*{word}*{path}" for word in ("spam", "bets", "casino", "pills") for path in ("", "/**")]
+"""Blocked where no rule decides: hosts that name what they advertise, with or without a path."""
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

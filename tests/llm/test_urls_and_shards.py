@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 
+from tarmac.llm.queries import SPAM_GLOBS, URL_RULES
 from tarmac.llm.sharding import interleave_shards
 from tarmac.llm.url_filter import GlobAutomaton, UrlRule, judge_urls
 
@@ -32,6 +33,15 @@ def test_longest_rule_decides(spark):
     assert judge_urls(pages.limit(0), rules).collect() == []
 
 
+def test_spam_hosts_are_blocked_without_a_path_too(spark):
+    # Made-up addresses.
+    ends = {"": "block", "/": "block", "?x=1": "block", "#top": "block", "/a/b": "block"}
+    expected = {f"https://cheap-pills.example.org{end}": verdict for end, verdict in ends.items()}
+    expected |= {"https://example.org": "allow", "https://example.org/pills": "allow", "https://example.org?q=pills": "allow"}
+    pages = spark.createDataFrame([(u,) for u in expected], "url string")
+    assert {r.url: r.verdict for r in judge_urls(pages, URL_RULES, SPAM_GLOBS).collect()} == expected
+
+
 def test_shards_share_the_mixture(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 9}") for i in range(900)] + [(None, None)] * 7 + [(5, "hot")] * 3
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, source string, slot string")
