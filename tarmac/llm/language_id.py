@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,12 @@ _FOLD[:128] = 32
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
 
 
+def _padded(texts: pa.Array) -> pa.Array:
+    """The texts between spaces, so many that a single letter makes an n-gram too."""
+    space = pa.scalar(" ", pa.large_string()), pa.scalar(" " * (GRAM_BYTES - 2), pa.large_string())
+    return pc.binary_join_element_wise(space[0], texts.cast(pa.large_string()), space[1], pa.scalar("", pa.large_string()))
+
+
 def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of n-grams as integers, with the text each lies in; ASCII letters fold to lower case, other ASCII to space."""
     for low in range(0, len(data), BLOCK_BYTES):
@@ -53,7 +60,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = batch.column(0).dictionary_encode()
         codes = langs.indices.to_numpy(zero_copy_only=False)
-        for grams, owner in _grams(*text_bytes(batch.column(1))):
+        for grams, owner in _grams(*text_bytes(_padded(batch.column(1)))):
             for code in np.unique(codes[owner]):
                 found, counts = np.unique(grams[codes[owner] == code], return_counts=True)
                 yield pa.RecordBatch.from_pydict({
@@ -93,7 +100,7 @@ class LanguageFilters:
         """Corrected number of n-grams of each text (rows) in each language (columns)."""
         hits = np.zeros((len(texts), len(self.languages)))
         total = np.zeros(len(texts))
-        for grams, owner in _grams(*text_bytes(texts)):
+        for grams, owner in _grams(*text_bytes(_padded(texts))):
             total += np.bincount(owner, minlength=len(texts))
             masks = None
             for at in self._places(grams, len(self.rows)):

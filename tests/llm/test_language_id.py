@@ -33,3 +33,11 @@ def test_odd_texts(spark):
     nothing = learn_filters(docs.limit(0))
     assert {r.lang_pred for r in predict_language(docs, nothing).collect()} == {"und"}
     assert predict_language(docs.limit(0), filters).collect() == []
+
+
+def test_texts_shorter_than_an_ngram_have_a_language(spark):
+    # Made-up texts; most are English.
+    rows = [(i, "the dog and a cat. and so the end", "en") for i in range(30)] + [(100 + i, "das von, von. ab von der", "de") for i in range(20)]
+    filters = learn_filters(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    short = spark.createDataFrame([("Von.",), ("von",), ("the",), ("And",)], "text string")
+    assert {r.text: r.lang_pred for r in predict_language(short, filters).collect()} == {"Von.": "de", "von": "de", "the": "en", "And": "en"}
