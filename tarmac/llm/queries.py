@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.decontamination import contaminated, find_passages
+from tarmac.llm.filter_audit import audit_filters
 from tarmac.llm.html_text import extract_main_text
 from tarmac.llm.language_id import learn_filters, predict_language
 from tarmac.llm.ngram_join import similar_groups
 from tarmac.llm.packing import pack_documents
-from tarmac.llm.quality import cascade, default_rules, order_rules, text_measures
+from tarmac.llm.personal_data import KINDS, personal_spans
+from tarmac.llm.quality import SPACE, cascade, default_rules, order_rules, text_measures
+from tarmac.llm.ranked_search import search_documents
 from tarmac.llm.sharding import interleave_shards
 from tarmac.llm.suffix_dedup import remove_repeats
 from tarmac.llm.token_files import read_token_files, write_token_files
@@ -117,3 +120,41 @@ def token_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "tokens")
     write_token_files(table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), folder, end_id=1, width=2)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("token_bytes")).drop("token_bytes")
+
+
+def item_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return search_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), 50)
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, separated by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses and numbers of persons in every document, and the terms that give away whose they are."""
+    entities = F.filter("spans", lambda s: s.kind.isin(*KINDS[:4]))
+    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long") for kind in KINDS[:4]}
+    return personal_spans(table(spark, tables_dir, "documents")).select(
+        "doc_id", *(n.alias(name) for name, n in counts.items()), F.sha2(_listed(entities), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five common filters remove from each language in every order, and what good and toxic texts go with it."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", text.alias("text"), F.filter(F.split(text, SPACE), lambda w: w != "").alias("words")
+    )
+    filters = {
+        "A": F.expr("size(words) < 200"),
+        "B": F.expr("100 * size(array_distinct(words)) < 50 * size(words)"),
+        "C": F.regexp_count("text", F.lit("[A-Z]")) * 100 > F.length("text") * 3,
+        "D": F.col("text").rlike(r"[#$%&*|]"),
+    }
+    audited = audit_filters(docs, filters, "lang", table(spark, tables_dir, "labels"), ["quality", "toxic"], copies="E")
+    return audited.select(
+        "part", F.array_join("filter_order", "").alias("filter_order"), "step", "kept", "removed", "redundant", "unique_fails",
+        F.col("lost_quality").alias("good_lost"), F.col("lost_toxic").alias("toxic_lost"), "shapley",
+    )
