@@ -4,7 +4,7 @@ Dimension load, per scheduled run:
   mark (greatest stamp in the target, or a caller's ``since``) -> rows changed
   after it -> look up existing members -> split new / existing -> number new
   members above the greatest key in natural-key order -> audit times -> union
-  -> merge on the surrogate key, or create the table on the first load.
+  -> upsert into the parts of the table that hold them, or create it on the first load.
 
 Both loads accept several scheduled runs at once (``runs``: ascending run
 times; a run sees rows stamped before its time). Catching up a backlog this
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.values import micros_of, timestamp_at
 from tarmac.operators.incremental import changed_since, effective_mark, max_surrogate_key
 from tarmac.operators.keys import assign_surrogate_keys
-from tarmac.operators.merge import apply_changes, merge_changes
+from tarmac.operators.merge import merge_changes
 from tarmac.sources.warehouse import Warehouse
 
 AUDIT_COLUMNS = ["created_at", "updated_at"]
@@ -148,17 +148,15 @@ def load_dimension(
         _run_time(F.col("_first_run"), cutoffs).alias("created_at"),
         _run_time(F.col("_last_run"), cutoffs).alias("updated_at"),
     )
+    if target is None:
+        wh.create(spec.table, keyed.select(*out_cols), keys)
+        return LoadReport(spec.table, inserted=wh.read(spec.table).count(), created=True)
     tagged = existing.withColumn("_action", F.lit("update")).unionByName(keyed.withColumn("_action", F.lit("insert")))
     tagged = tagged.checkpoint(eager=True)
     counts = {r["_action"]: r["n"] for r in tagged.groupBy("_action").agg(F.count("*").alias("n")).collect()}
-    report = LoadReport(spec.table, inserted=counts.get("insert", 0), updated=counts.get("update", 0))
-    written = tagged.drop("_action")
-    if target is None:
-        wh.create(spec.table, written)
-        report.created = True
-    elif counts:
-        wh.replace(spec.table, apply_changes(target, written, [sk]))
-    return report
+    if counts:
+        wh.upsert(spec.table, tagged.drop("_action"), keys)
+    return LoadReport(spec.table, inserted=counts.get("insert", 0), updated=counts.get("update", 0))
 
 
 def lookup_dimensions(
@@ -215,10 +213,10 @@ def load_fact(
     looked_up = lookup_dimensions(latest, wh, spec.lookups, as_of)
     facts = looked_up.select(*spec.columns, *[lk.surrogate_key for lk in spec.lookups])
     if target is None:
-        wh.create(spec.table, facts)
+        wh.create(spec.table, facts, keys)
         return LoadReport(spec.table, inserted=wh.read(spec.table).count(), created=True)
     changes_set = merge_changes(target, facts, keys, spec.stamp).checkpoint(eager=True)
     counts = {r["_action"]: r["n"] for r in changes_set.groupBy("_action").agg(F.count("*").alias("n")).collect()}
     if counts:
-        wh.replace(spec.table, apply_changes(target, changes_set, keys))
+        wh.upsert(spec.table, changes_set.drop("_action"), keys)
     return LoadReport(spec.table, inserted=counts.get("insert", 0), updated=counts.get("update", 0))

@@ -165,7 +165,7 @@ def empty_dimension_target(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("timestamp").alias("created_at"),
         F.lit(None).cast("timestamp").alias("updated_at"),
     )
-    job.wh.create_empty(spec.table, typed)
+    job.wh.create_empty(spec.table, typed, spec.keys)
     job.load_dimension("airports", [RUN_2])
     return job.read(spec.table)
 
@@ -294,10 +294,14 @@ def fact_rows_missing_dimension_keys(spark: SparkSession, tables_dir: str) -> Da
     return _missing_keys(job.read(FACT.table), job)
 
 
-def repair_fact_keys(job: GoldJob) -> None:
-    """Fill NULL fact keys from the dimensions by exact natural key; nothing else changes."""
+def repair_fact_keys(job: GoldJob) -> DataFrame:
+    """Fill NULL fact keys from the dimensions by exact natural key; nothing else changes.
+
+    Returns the repaired rows. Only parts of the fact that hold one are written anew.
+    """
     fact = job.read(FACT.table)
-    out = fact
+    keys = [lk.surrogate_key for lk in FACT.lookups]
+    out = fact.where(F.greatest(*(F.col(k).isNull() for k in keys))).withColumns({f"_before_{k}": F.col(k) for k in keys})
     for i, lk in enumerate(FACT.lookups):
         fact_col, dim_col = lk.join_keys[0]
         members = job.read(lk.table).select(F.col(dim_col).alias(f"_m{i}"), F.col(lk.surrogate_key).alias(f"_k{i}"))
@@ -306,7 +310,10 @@ def repair_fact_keys(job: GoldJob) -> None:
             .withColumn(lk.surrogate_key, F.coalesce(F.col(lk.surrogate_key), F.col(f"_k{i}")))
             .drop(f"_m{i}", f"_k{i}")
         )
-    job.wh.replace(FACT.table, out.select(*fact.columns))
+    filled = F.greatest(*(F.col(k).isNotNull() & F.col(f"_before_{k}").isNull() for k in keys))
+    repaired = out.where(filled).select(*fact.columns).checkpoint(eager=True)
+    job.wh.upsert(FACT.table, repaired, FACT.keys)
+    return repaired
 
 
 def repair_fact_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,53 +1,159 @@
-"""Named tables in the session catalog, with whole-table replacement by repointing.
+"""Named tables in the session catalog, updated by writing new folders and repointing the catalog.
 
 Parquet cannot be updated in place and a table cannot overwrite itself while it
-is read. A replacement is therefore written to a fresh location, and only then
+is read. New contents are therefore written to a fresh location, and only then
 does ``ALTER TABLE ... SET LOCATION`` point the table at it: readers see the old
 contents until that metadata change, and a failed write leaves the table as it
 was. With a persistent catalog (Hive metastore or similar) tables survive the
 session; with the in-memory catalog they live as long as the session.
+
+A keyed table is split by a hash of its key. ``upsert`` rewrites and repoints only
+the parts that hold a changed key. Parts are repointed one after another; if that
+is cut off, repeating the upsert completes it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PART = "_part"
+_NEW = "__new"
 
-from pyspark.sql import DataFrame, SparkSession
+
+def part_of(keys: Sequence[str], parts: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
 
 
 class Warehouse:
-    """A catalog database whose tables live under one root folder, which also decides its name."""
+    """A catalog database whose tables live under one root folder, which also decides its name.
+
+    Keyed tables aim at ``rows_per_part`` rows in a part and are split anew once parts hold four times as many.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, rows_per_part: int = 1_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_per_part = rows_per_part
         self.database = database or f"tarmac_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        # Folders this object wrote, by table and part (None: the whole table), newest last.
+        self._written: dict[tuple[str, int | None], list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/{self.database}'")
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
+        if self.spark.catalog.tableExists(self.name(table)):
+            return True
+        if not self.spark.catalog.tableExists(self.name(table + _NEW)):
+            return False
+        # An earlier split was cut off before its last step.
+        self.spark.sql(f"ALTER TABLE {self.name(table + _NEW)} RENAME TO {self.name(table)}")
+        return True
 
     def read(self, table: str) -> DataFrame | None:
         """Current contents, or None when the table was never created."""
-        return self.spark.table(self.name(table)) if self.exists(table) else None
+        return self.spark.table(self.name(table)).drop(PART) if self.exists(table) else None
 
     def location(self, table: str) -> str:
         return f"{self.root}/{self.database}/{table}/{uuid.uuid4().hex[:16]}"
 
-    def create(self, table: str, df: DataFrame) -> None:
-        """Create the table from ``df`` (the initial load)."""
-        df.write.format("parquet").option("path", self.location(table)).saveAsTable(self.name(table))
+    def create(self, table: str, df: DataFrame, keys: Sequence[str] | None = None) -> None:
+        """Create the table from ``df`` (the initial load); with ``keys`` it can be upserted part by part."""
+        self._create(table, df if keys is None else df.withColumn(PART, F.lit(0)), keys, 1)
+        if keys is not None:
+            self._fit(table, keys, self.spark.table(self.name(table)).count(), 1)
+
+    def _create(self, table: str, df: DataFrame, keys: Sequence[str] | None, parts: int) -> None:
+        location = self.location(table)
+        writer = df.write.format("parquet").option("path", location)
+        if keys is None:
+            writer.saveAsTable(self.name(table))
+            self._note(table, None, location)
+            return
+        writer.partitionBy(PART).saveAsTable(self.name(table))
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('tarmac.parts' = '{parts}')")
+        for part in range(parts):
+            self._note(table, part, f"{location}/{PART}={part}")
+
+    def _fit(self, table: str, keys: Sequence[str], rows: int, parts: int) -> None:
+        """Split the table anew if ``rows`` in ``parts`` of it are too many."""
+        if rows <= 4 * self.rows_per_part * parts:
+            return
+        total = self.spark.table(self.name(table)).count()
+        wanted = math.ceil(total / self.rows_per_part)
+        grouped = self.spark.table(self.name(table)).withColumn(PART, part_of(keys, wanted))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table + _NEW)}")
+        self._create(table + _NEW, grouped.hint("rebalance", PART), keys, wanted)
+        # The tables are external: dropping one only takes its name from the catalog.
+        self.spark.sql(f"DROP TABLE {self.name(table)}")
+        self.spark.sql(f"ALTER TABLE {self.name(table + _NEW)} RENAME TO {self.name(table)}")
+
+    def parts(self, table: str) -> int | None:
+        """Into how many parts the table is split; None if it has no keys."""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").where("key = 'tarmac.parts'").collect()
+        return int(found[0]["value"]) if found else None
+
+    def _keyed_parts(self, table: str) -> int:
+        parts = self.parts(table)
+        if parts is None:
+            raise ValueError(f"table {table} was created without keys")
+        return parts
 
-    def create_empty(self, table: str, df: DataFrame) -> None:
+    def create_empty(self, table: str, df: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Create the table typed like ``df`` but holding no rows."""
-        self.create(table, df.limit(0))
+        self.create(table, df.limit(0), keys)
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``rows`` in place of all those with equal ``keys``, or add them.
+
+        ``keys`` are those the table was created with. Files of parts without a changed key stay as they are. ``rows``
+        is read several times and may derive from the table: pass it checkpointed.
+        """
+        keys, name, parts = list(keys), self.name(table), self._keyed_parts(table)
+        marked = rows.withColumn(PART, part_of(keys, parts))
+        touched = sorted(r[PART] for r in marked.select(PART).distinct().collect())
+        if not touched:
+            return
+        current = self.spark.table(name)
+        kept = current.where(F.col(PART).isin(touched)).join(rows.select(*keys), keys, "left_anti")
+        self._put(table, kept.unionByName(marked.select(*current.columns)), keys, touched, parts)
+
+    def remove(self, table: str, gone: DataFrame, keys: Sequence[str]) -> None:
+        """Take out the rows whose ``keys`` are in ``gone``, rewriting only the parts that may hold them."""
+        keys, parts = list(keys), self._keyed_parts(table)
+        touched = sorted(r[PART] for r in gone.select(part_of(keys, parts).alias(PART)).distinct().collect())
+        if touched:
+            kept = self.spark.table(self.name(table)).where(F.col(PART).isin(touched)).join(gone.select(*keys), keys, "left_anti")
+            self._put(table, kept, keys, touched, parts)
+
+    def _put(self, table: str, rows: DataFrame, keys: Sequence[str], touched: Sequence[int], parts: int) -> None:
+        """Write the new contents of some parts, then point the catalog at them."""
+        name, location = self.name(table), self.location(table)
+        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(location)
+        known = {int(r["partition"].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for part in touched:
+            folder = f"{location}/{PART}={part}"
+            if not self._folder(folder)[0].exists(self._folder(folder)[1]):  # no row is left
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({PART} = {part})")
+                continue
+            if part in known:
+                self.spark.sql(f"ALTER TABLE {name} PARTITION ({PART} = {part}) SET LOCATION '{folder}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION ({PART} = {part}) LOCATION '{folder}'")
+            self._note(table, part, folder)
+        self.spark.catalog.refreshTable(name)
+        held = self.spark.table(name).where(F.col(PART).isin(list(touched))).count()
+        self._fit(table, keys, held, len(touched))
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Make ``df`` the table's contents; creates the table on first use.
+        """Make ``df`` the contents of a table without keys; creates the table on first use.
 
         ``df`` may read the table itself: the new contents go to a new folder
         and the catalog is repointed once the write has committed.
@@ -55,7 +161,30 @@ class Warehouse:
         if not self.exists(table):
             self.create(table, df)
             return
+        if self.parts(table) is not None:
+            raise ValueError(f"table {table} has keys; upsert its changes")
         location = self.location(table)
         df.write.format("parquet").mode("errorifexists").save(location)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.name(table))
+        self._note(table, None, location)
+
+    def _note(self, table: str, part: int | None, folder: str) -> None:
+        self._written.setdefault((table.removesuffix(_NEW), part), []).append(folder)
+
+    def remove_old_versions(self) -> int:
+        """Delete the folders this object wrote and has since replaced; returns how many.
+
+        Call it when no query still reads them. Folders of other runs are never touched.
+        """
+        removed = 0
+        for folders in self._written.values():
+            for folder in folders[:-1]:
+                system, path = self._folder(folder)
+                removed += bool(system.delete(path, True))
+            del folders[:-1]
+        return removed
+
+    def _folder(self, folder: str) -> tuple:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.values import utc_date
 from tarmac.operators.latest import latest_per_key
-from tarmac.operators.merge import apply_changes, merge_changes, merge_if_newer
+from tarmac.operators.merge import merge_changes
 from tarmac.operators.quality import ExpectationFailed, passes
 from tarmac.operators.silver import BOOKING_RULES, DIMENSION_RULES, SILVER_SEQUENCE, silver_bookings, silver_rows
 from tarmac.sources.bronze import FEED_KEYS, SEQUENCE
@@ -108,11 +108,11 @@ class KeyedFlow:
         current = silver_rows(latest_per_key(good, [self.key], SEQUENCE), self.feed)
         target = self.wh.read(self.table)
         if target is None:
-            self.wh.create(self.table, current)
+            self.wh.create(self.table, current, [self.key])
         else:
             changes = merge_changes(target, current, [self.key], SILVER_SEQUENCE).checkpoint(eager=True)
             if not changes.isEmpty():
-                self.wh.replace(self.table, apply_changes(target, changes, [self.key]))
+                self.wh.upsert(self.table, changes.drop("_action"), [self.key])
         if self.on_change is not None:
             self.on_change(self.feed, current.select(self.key))
         if first_bad is not None:
@@ -147,9 +147,10 @@ class CurrentBookingsFlow:
         latest = latest_per_key(rows, ["booking_id"], SILVER_SEQUENCE)
         target = self.wh.read(self.table)
         if target is None:
-            self.wh.create(self.table, latest)
+            self.wh.create(self.table, latest, ["booking_id"])
         else:
-            self.wh.replace(self.table, merge_if_newer(target, latest, ["booking_id"], SILVER_SEQUENCE).table)
+            changes = merge_changes(target, latest, ["booking_id"], SILVER_SEQUENCE).checkpoint(eager=True)
+            self.wh.upsert(self.table, changes.drop("_action"), ["booking_id"])
 
     def run(self, stream: DataFrame, checkpoint: str) -> FlowResult:
         query = (

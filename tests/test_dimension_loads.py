@@ -34,7 +34,7 @@ def test_rerun_changes_nothing_and_empty_target_is_first_load(spark):
     data = rows(spark, [("F1", "a", "2025-01-01")])
     wh.create_empty("dimItems", data.select("*", F.lit(None).cast("long").alias("dimItemKey"),
                                            F.lit(None).cast("timestamp").alias("created_at"),
-                                           F.lit(None).cast("timestamp").alias("updated_at")))
+                                           F.lit(None).cast("timestamp").alias("updated_at")), SPEC.keys)
     first = load_dimension(wh, SPEC, data, ["2025-01-02"])
     again = load_dimension(wh, SPEC, data, ["2025-01-03"])
     assert (first.inserted, again.inserted, again.updated) == (1, 0, 0)
