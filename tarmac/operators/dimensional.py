@@ -41,7 +41,9 @@ class DimensionSpec:
     surrogate_key: str
     stamp: str = "ingested_at_silver"
     # Lineage columns that order versions sharing a stamp; not stored in gold.
-    tie_break: tuple[str, ...] = ("_source_file", "_line_no")
+    tie_break: tuple[str, ...] = ("_ingested_at", "_source_file", "_line_no")
+    # Rows are stamped with the time of the run that brought them, which loads them too.
+    stamped_by_runs: bool = False
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ class FactSpec:
     columns: tuple[str, ...]
     lookups: tuple[DimensionLookup, ...]
     stamp: str = "ingested_at_silver"
-    tie_break: tuple[str, ...] = ("_source_file", "_line_no")
+    tie_break: tuple[str, ...] = ("_ingested_at", "_source_file", "_line_no")
+    stamped_by_runs: bool = False
 
 
 @dataclass
@@ -72,12 +75,12 @@ class LoadReport:
     extra: dict = field(default_factory=dict)
 
 
-def _run_index(stamp: str, cutoffs: Sequence[int]) -> Column:
-    """1-based index of the first run whose time is after the stamp."""
+def _run_index(stamp: str, cutoffs: Sequence[int], inclusive: bool) -> Column:
+    """1-based index of the first run that sees the stamp."""
     if len(cutoffs) == 1:
         return F.lit(1)
     bounds = F.array(*[timestamp_at(c) for c in cutoffs[:-1]])
-    return F.size(F.filter(bounds, lambda b: b <= F.col(stamp))) + F.lit(1)
+    return F.size(F.filter(bounds, lambda b: b < F.col(stamp) if inclusive else b <= F.col(stamp))) + F.lit(1)
 
 
 def _run_time(index: Column, cutoffs: Sequence[int]) -> Column:
@@ -86,9 +89,10 @@ def _run_time(index: Column, cutoffs: Sequence[int]) -> Column:
     return F.element_at(F.array(*[timestamp_at(c) for c in cutoffs]), index)
 
 
-def _visible_changes(changes: DataFrame, stamp: str, mark: int | None, cutoffs: Sequence[int]) -> DataFrame:
-    rows = changed_since(changes, stamp, mark)
-    return rows.filter(F.col(stamp) < timestamp_at(cutoffs[-1])).withColumn("_run", _run_index(stamp, cutoffs))
+def _visible_changes(changes: DataFrame, stamp: str, mark: int | None, cutoffs: Sequence[int], inclusive: bool) -> DataFrame:
+    rows, last = changed_since(changes, stamp, mark), timestamp_at(cutoffs[-1])
+    seen = F.col(stamp) <= last if inclusive else F.col(stamp) < last
+    return rows.filter(seen).withColumn("_run", _run_index(stamp, cutoffs, inclusive))
 
 
 def _order_struct(df: DataFrame, stamp: str, tie_break: Sequence[str]) -> Column:
@@ -121,7 +125,7 @@ def load_dimension(
     attrs = [c for c in changes.columns if c not in keys and c not in spec.tie_break]
     target = wh.read(spec.table)
     mark = effective_mark(target, spec.stamp, since)
-    rows = _visible_changes(changes, spec.stamp, mark, cutoffs)
+    rows = _visible_changes(changes, spec.stamp, mark, cutoffs, spec.stamped_by_runs)
     members = _latest_with_runs(rows, keys, attrs, spec.stamp, spec.tie_break)
 
     sk = spec.surrogate_key
@@ -203,7 +207,7 @@ def load_fact(
     keys = list(spec.keys)
     target = wh.read(spec.table)
     mark = effective_mark(target, spec.stamp, since)
-    rows = _visible_changes(changes, spec.stamp, mark, cutoffs)
+    rows = _visible_changes(changes, spec.stamp, mark, cutoffs, spec.stamped_by_runs)
     attrs = [c for c in spec.columns if c not in keys]
     latest = _latest_with_runs(rows, keys, attrs, spec.stamp, spec.tie_break)
     as_of = None

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.values import timestamp_at
 from tarmac.operators.latest import latest_per_key
 from tarmac.operators.quality import expect_or_drop
 from tarmac.operators.transforms import BOOKING_TYPES, FLIGHT_TYPES, cast_columns, drop_columns, prefix_columns
-from tarmac.sources.bronze import FEED_KEYS, LINE, RESCUE_COLUMN, SEQUENCE, data_columns
+from tarmac.sources.bronze import FEED_KEYS, LINE, LINEAGE, RESCUE_COLUMN, SEQUENCE, data_columns
 
 # Bookings rows without these are dropped by silver.
 BOOKING_RULES = {"rule1": "booking_id IS NOT NULL", "rule2": "passenger_id IS NOT NULL"}
@@ -24,23 +25,27 @@ FEED_TYPES = {"bookings": BOOKING_TYPES, "flights": FLIGHT_TYPES, "passengers":
 
 STAMP = "ingested_at_silver"
 # Silver keeps the bronze line as lineage so later steps can order versions
-# that share a stamp: (ingested_at_silver, _source_file, _line_no).
-SILVER_SEQUENCE = [STAMP, "_source_file", "_line_no"]
+# that share a stamp: (ingested_at_silver, _source_file, _line_no). Where the
+# stamp is the run's time, the arrival time comes before the file.
+SILVER_SEQUENCE = [STAMP, *LINE]
+RUN_SEQUENCE = [STAMP, *LINEAGE]
 
 
-def silver_rows(bronze: DataFrame, feed: str) -> DataFrame:
-    """Typed feed rows with the silver stamp and lineage, rescue column dropped."""
+def silver_rows(bronze: DataFrame, feed: str, now: str | None = None) -> DataFrame:
+    """Typed feed rows with the silver stamp and lineage, rescue column dropped.
+
+    The stamp is the arrival time, or ``now``, the time of the run that brings the rows into silver.
+    """
     typed = cast_columns(bronze, FEED_TYPES[feed])
     cols = data_columns(bronze)
-    return drop_columns(typed, [RESCUE_COLUMN]).select(
-        *cols, F.col("_ingested_at").alias(STAMP), *LINE
-    )
+    stamp = F.col("_ingested_at") if now is None else timestamp_at(now)
+    return drop_columns(typed, [RESCUE_COLUMN]).select(*cols, stamp.alias(STAMP), *(LINE if now is None else LINEAGE))
 
 
-def silver_bookings(bronze: DataFrame, lineage: bool = False) -> DataFrame:
+def silver_bookings(bronze: DataFrame, lineage: bool = False, now: str | None = None) -> DataFrame:
     """Bookings with both ids present, amount and date typed; repeats kept."""
-    rows = silver_rows(expect_or_drop(bronze, BOOKING_RULES), "bookings")
-    return rows if lineage else rows.drop(*LINE)
+    rows = silver_rows(expect_or_drop(bronze, BOOKING_RULES), "bookings", now)
+    return rows if lineage else rows.drop(*LINEAGE)
 
 
 def current_dimension(bronze: DataFrame, feed: str, lineage: bool = False) -> DataFrame:
@@ -70,10 +75,10 @@ def business_view(bookings: DataFrame, flights: DataFrame, passengers: DataFrame
     renamed ``<entity>_ingested_at_silver``. Dimensions hold one row per key,
     so repeated bookings stay repeated and nothing multiplies.
     """
-    b = prefix_columns(bookings.drop(*[c for c in LINE if c in bookings.columns]), "bookings", [STAMP])
-    f = prefix_columns(flights.drop(*[c for c in LINE if c in flights.columns]), "flights", [STAMP])
-    p = prefix_columns(passengers.drop(*[c for c in LINE if c in passengers.columns]), "passengers", [STAMP])
-    a = prefix_columns(airports.drop(*[c for c in LINE if c in airports.columns]), "airports", [STAMP])
+    b = prefix_columns(bookings.drop(*LINEAGE), "bookings", [STAMP])
+    f = prefix_columns(flights.drop(*LINEAGE), "flights", [STAMP])
+    p = prefix_columns(passengers.drop(*LINEAGE), "passengers", [STAMP])
+    a = prefix_columns(airports.drop(*LINEAGE), "airports", [STAMP])
     joined = b.join(f, "flight_id").join(p, "passenger_id").join(a, "airport_id")
     order = (
         b.columns

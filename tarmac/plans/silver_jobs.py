@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.silver import business_view
 from tarmac.operators.silver import silver_bookings as silver_bookings_rows_of
 from tarmac.session import run_folder
-from tarmac.sources.bronze import DIMENSION_FEEDS, LINE, bronze_path, read_bronze
+from tarmac.sources.bronze import DIMENSION_FEEDS, LINEAGE, bronze_path, read_bronze
 from tarmac.sources.warehouse import Warehouse
 from tarmac.streaming.silver import (
     CurrentBookingsFlow,
@@ -74,7 +74,7 @@ class SilverJob:
 
 
 def _without_lineage(df: DataFrame) -> DataFrame:
-    return df.drop(*LINE)
+    return df.drop(*LINEAGE)
 
 
 def silver_bookings_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

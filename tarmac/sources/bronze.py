@@ -26,6 +26,8 @@ LOAD_COLUMNS = [RESCUE_COLUMN, "_source_file", "_line_no", "_ingested_at"]
 # Order of versions of a key: arrival stamp, then file, then line within it.
 SEQUENCE = ["_ingested_at", "_source_file", "_line_no"]
 LINE = ["_source_file", "_line_no"]
+# What silver keeps of a row's origin.
+LINEAGE = ["_ingested_at", *LINE]
 
 
 def bronze_path(tables_dir: str, feed: str) -> str:
@@ -33,8 +35,8 @@ def bronze_path(tables_dir: str, feed: str) -> str:
 
 
 def read_bronze(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    """Batch scan of a bronze table stored under ``tables_dir``."""
-    return spark.read.parquet(bronze_path(tables_dir, feed))
+    """Batch scan of a bronze table stored under ``tables_dir``, with what each ingest appended in a folder of its own."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(bronze_path(tables_dir, feed))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

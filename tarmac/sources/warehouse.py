@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.session import file_system, path_exists
+
 PART = "_part"
 _NEW = "__new"
 
@@ -140,7 +142,7 @@ class Warehouse:
         known = {int(r["partition"].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         for part in touched:
             folder = f"{location}/{PART}={part}"
-            if not self._folder(folder)[0].exists(self._folder(folder)[1]):  # no row is left
+            if not path_exists(self.spark, folder):  # no row is left
                 self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({PART} = {part})")
                 continue
             if part in known:
@@ -180,11 +182,7 @@ class Warehouse:
         removed = 0
         for folders in self._written.values():
             for folder in folders[:-1]:
-                system, path = self._folder(folder)
+                system, path = file_system(self.spark, folder)
                 removed += bool(system.delete(path, True))
             del folders[:-1]
         return removed
-
-    def _folder(self, folder: str) -> tuple:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -26,7 +26,7 @@ from tarmac.functions.values import utc_date
 from tarmac.operators.latest import latest_per_key
 from tarmac.operators.merge import merge_changes
 from tarmac.operators.quality import ExpectationFailed, passes
-from tarmac.operators.silver import BOOKING_RULES, DIMENSION_RULES, SILVER_SEQUENCE, silver_bookings, silver_rows
+from tarmac.operators.silver import BOOKING_RULES, DIMENSION_RULES, RUN_SEQUENCE, SILVER_SEQUENCE, silver_bookings, silver_rows
 from tarmac.sources.bronze import FEED_KEYS, SEQUENCE
 from tarmac.sources.warehouse import Warehouse
 from tarmac.streaming.progress import all_progress
@@ -34,7 +34,7 @@ from tarmac.streaming.progress import all_progress
 
 def bronze_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """Rows appended to a bronze Parquet folder as a stream; ``path`` may be a glob."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -55,15 +55,18 @@ class FlowResult:
     metrics: dict | None = None
 
 
-def refresh_silver_bookings(spark: SparkSession, bronze: DataFrame, table_path: str, checkpoint: str) -> FlowResult:
-    """Append typed bookings with both ids to the silver table; counts violations per rule."""
+def refresh_silver_bookings(spark: SparkSession, bronze: DataFrame, table_path: str, checkpoint: str, now: str | None = None) -> FlowResult:
+    """Append typed bookings with both ids to the silver table; counts violations per rule.
+
+    Rows are stamped with their arrival time, or with ``now``, the time of this run.
+    """
     observed = bronze.observe(
         "bookings_rules",
         *[F.count_if(~passes(rule)).alias(name) for name, rule in BOOKING_RULES.items()],
         F.count("*").alias("rows"),
     )
     query = (
-        silver_bookings(observed, lineage=True)
+        silver_bookings(observed, lineage=True, now=now)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", table_path)
@@ -86,7 +89,7 @@ def read_silver_bookings(spark: SparkSession, table_path: str) -> DataFrame | No
 class KeyedFlow:
     """Applies micro-batches of a dimension feed to its keyed silver table."""
 
-    def __init__(self, wh: Warehouse, feed: str, table: str, fail_on_null_key: bool = True, on_change=None):
+    def __init__(self, wh: Warehouse, feed: str, table: str, fail_on_null_key: bool = True, on_change=None, now: str | None = None):
         self.wh = wh
         self.feed = feed
         self.table = table
@@ -96,6 +99,7 @@ class KeyedFlow:
         # Called with the keys of a batch after the table is replaced. A repeated batch changes nothing here, yet its
         # first attempt may have ended before the call, so all its keys are named each time.
         self.on_change = on_change
+        self.now = now  # the stamp of this run's rows, instead of their arrival times
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge one batch; raise ``ExpectationFailed`` after applying the days before a violation."""
@@ -105,12 +109,12 @@ class KeyedFlow:
         good = batch.filter(F.col(self.key).isNotNull())
         if first_bad is not None:
             good = good.filter(utc_date("_ingested_at") < F.lit(first_bad))
-        current = silver_rows(latest_per_key(good, [self.key], SEQUENCE), self.feed)
+        current = silver_rows(latest_per_key(good, [self.key], SEQUENCE), self.feed, self.now)
         target = self.wh.read(self.table)
         if target is None:
             self.wh.create(self.table, current, [self.key])
         else:
-            changes = merge_changes(target, current, [self.key], SILVER_SEQUENCE).checkpoint(eager=True)
+            changes = merge_changes(target, current, [self.key], SILVER_SEQUENCE if self.now is None else RUN_SEQUENCE).checkpoint(eager=True)
             if not changes.isEmpty():
                 self.wh.upsert(self.table, changes.drop("_action"), [self.key])
         if self.on_change is not None:
