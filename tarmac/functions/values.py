@@ -27,9 +27,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_amount(c: Column | str) -> Column:
-    """Trimmed text as a double when it is a signed decimal number, else NULL."""
+def parse_amount(c: Column | str, decimal_comma: bool = False) -> Column:
+    """Trimmed text as a double when it is a signed decimal number, else NULL.
+
+    With ``decimal_comma``, a text with exactly one comma and no point takes the comma as its decimal mark.
+    """
     text = F.trim(_col(c))
+    if decimal_comma:
+        text = F.when(text.rlike("^[^,.]*,[^,.]*$"), F.replace(text, F.lit(","), F.lit("."))).otherwise(text)
     return F.when(text.rlike(AMOUNT_PATTERN), text.cast("double"))
 
 

@@ -75,7 +75,7 @@ class LoadReport:
     extra: dict = field(default_factory=dict)
 
 
-def _run_index(stamp: str, cutoffs: Sequence[int], inclusive: bool) -> Column:
+def run_index(stamp: str, cutoffs: Sequence[int], inclusive: bool = False) -> Column:
     """1-based index of the first run that sees the stamp."""
     if len(cutoffs) == 1:
         return F.lit(1)
@@ -92,7 +92,7 @@ def _run_time(index: Column, cutoffs: Sequence[int]) -> Column:
 def _visible_changes(changes: DataFrame, stamp: str, mark: int | None, cutoffs: Sequence[int], inclusive: bool) -> DataFrame:
     rows, last = changed_since(changes, stamp, mark), timestamp_at(cutoffs[-1])
     seen = F.col(stamp) <= last if inclusive else F.col(stamp) < last
-    return rows.filter(seen).withColumn("_run", _run_index(stamp, cutoffs, inclusive))
+    return rows.filter(seen).withColumn("_run", run_index(stamp, cutoffs, inclusive))
 
 
 def _order_struct(df: DataFrame, stamp: str, tie_break: Sequence[str]) -> Column:
@@ -195,6 +195,22 @@ def lookup_dimensions(
     return out
 
 
+def correct_fact(wh: Warehouse, spec: FactSpec, source: DataFrame, columns: Sequence[str]) -> int:
+    """Put ``columns`` of the source rows that facts came from in place of the stored ones; returns how many changed.
+
+    For a changed typing rule: no row is newer, so the normal load would leave the fact as it is. A fact's source is the
+    row with its key and stamp, by the tie-break the last of them. Nothing else of the fact changes.
+    """
+    keys, fact = list(spec.keys), wh.read(spec.table)
+    order = F.struct(*(F.col(c) for c in spec.tie_break if c in source.columns), *columns)
+    latest = source.groupBy(*keys, spec.stamp).agg(F.max_by(F.struct(*columns), order).alias("_new"))
+    stored = F.struct(*columns)
+    changed = fact.join(latest, [*keys, spec.stamp]).where(~stored.eqNullSafe(F.col("_new")))
+    changed = changed.withColumns({c: F.col(f"_new.{c}") for c in columns}).select(*fact.columns).checkpoint(eager=True)
+    wh.upsert(spec.table, changed, keys)
+    return changed.count()
+
+
 def load_fact(
     wh: Warehouse,
     spec: FactSpec,

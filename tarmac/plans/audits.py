@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.values import parse_amount, parse_date, utc_date
 from tarmac.operators.latest import latest_per_key
 from tarmac.operators.quality import rule_counts
+from tarmac.operators.rescued import promote_fields
 from tarmac.operators.silver import BOOKING_RULES, silver_bookings
 from tarmac.session import run_folder
 from tarmac.sources.bronze import (
@@ -306,3 +307,41 @@ def latest_row_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = [*data_columns(bronze), *SEQUENCE[1:], "_ingested_at"]
     rows = bronze.filter(F.col("passenger_id").isNotNull()).select(*cols)
     return latest_per_key(rows, ["passenger_id"], SEQUENCE).select(*cols)
+
+
+def booking_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bronze booking row of a load date in exactly one class: replayed, dropped, superseded or in the fact.
+
+    ``linked_rows`` are the fact rows whose flight, passenger and airport are all known.
+    """
+    rows = read_bronze(spark, tables_dir, "bookings").select("booking_id", "passenger_id", "flight_id", "airport_id", *SEQUENCE)
+    lines = rows.groupBy(*LINE).agg(
+        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in rows.columns if c not in LINE)
+    ).withColumns({"load_date": utc_date("_ingested_at"), "kept": F.col("booking_id").isNotNull() & F.col("passenger_id").isNotNull()})
+    per_date = lines.groupBy("load_date").agg(
+        F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("replayed_rows"),
+        F.count_if(~F.col("kept")).alias("dropped_rows"), F.count_if("kept").alias("kept_rows"),
+    )
+    fact = latest_per_key(lines.where("kept").select(*rows.columns, "load_date"), ["booking_id"], SEQUENCE)
+    linked = F.lit(True)
+    for feed in DIMENSION_FEEDS:
+        key = FEED_KEYS[feed]
+        known = read_bronze(spark, tables_dir, feed).where(F.col(key).isNotNull()).select(key).distinct().withColumn(f"has_{feed}", F.lit(True))
+        fact = fact.join(known, key, "left")
+        linked = linked & F.col(f"has_{feed}").isNotNull()
+    facts = fact.groupBy("load_date").agg(F.count("*").alias("fact_rows"), F.count_if(linked).alias("linked_rows"))
+    joined = per_date.join(facts, "load_date", "left").na.fill(0, ["fact_rows", "linked_rows"])
+    return joined.select(
+        "load_date", "row_count", "replayed_rows", "dropped_rows",
+        (F.col("kept_rows") - F.col("fact_rows")).alias("superseded_rows"), "fact_rows", "linked_rows",
+    )
+
+
+PROMOTED_FIELDS = ["promo_code", "agent_code", "loyalty_points"]
+
+
+def promote_rescued_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bookings table widened by fields that senders added, with their history; the old table stays until it is written."""
+    wh = Warehouse(spark, run_folder(spark, "promote-fields"))
+    wh.replace("bronze_bookings_wide", promote_fields(read_bronze(spark, tables_dir, "bookings"), PROMOTED_FIELDS))
+    return wh.read("bronze_bookings_wide")

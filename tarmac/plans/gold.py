@@ -8,25 +8,29 @@ load run sees exactly the silver state of its own time.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import timestamp_at
+from tarmac.functions.values import micros_of, parse_amount, timestamp_at, utc_date
 from tarmac.operators.dimensional import (
     DimensionLookup,
     DimensionSpec,
     FactSpec,
     LoadReport,
+    correct_fact,
     load_dimension,
     load_fact,
     lookup_dimensions,
+    run_index,
 )
 from tarmac.operators.incremental import DEFAULT_MARK, changed_since, high_water_mark
 from tarmac.operators.keys import assign_surrogate_keys
-from tarmac.operators.silver import STAMP, current_dimension, silver_bookings, silver_rows
+from tarmac.operators.quality import expect_or_drop
+from tarmac.operators.silver import BOOKING_RULES, STAMP, current_dimension, silver_bookings, silver_rows
 from tarmac.session import run_folder
-from tarmac.sources.bronze import DIMENSION_FEEDS, FEED_KEYS, read_bronze
+from tarmac.sources.bronze import DIMENSION_FEEDS, FEED_KEYS, LINE, read_bronze
 from tarmac.sources.warehouse import Warehouse
 
 DIMENSIONS = {
@@ -323,6 +327,16 @@ def repair_fact_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFram
     return job.read(FACT.table)
 
 
+def fact_reprocess_after_rule_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact after two runs, with its amounts typed anew by a rule that reads decimal commas."""
+    job = _two_full_runs(spark, tables_dir, "gold-reprocess")
+    rows = expect_or_drop(read_bronze(spark, tables_dir, "bookings"), BOOKING_RULES)
+    retyped = rows.select("booking_id", F.col("_ingested_at").alias(STAMP), *LINE, parse_amount("amount", decimal_comma=True).alias("amount"))
+    job.wh.create("silver_bookings_retyped", retyped)
+    correct_fact(job.wh, FACT, job.read("silver_bookings_retyped"), ["amount"])
+    return job.read(FACT.table)
+
+
 def daily_runs(first: date, last: date) -> list[str]:
     """Run times of a daily schedule: the midnight after each date."""
     days = (last - first).days + 1
@@ -344,3 +358,42 @@ def replay_fact_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = GoldJob(spark, tables_dir, "gold-replay-fact")
     job.load_all(SCHEDULE)
     return job.read(FACT.table)
+
+
+def late_member_repairs(job: GoldJob, runs: list[str]) -> DataFrame:
+    """Which members filled how many NULL fact keys at each of ``runs``, if keys are repaired after every run's loads.
+
+    A booking's version stands in the fact from the run that loaded it until the run that loads the next one. A member
+    that enters its dimension in between fills the version's key then. Versions are counted by natural key and runs
+    before they meet the members, so a key that most bookings name is one row by then.
+    """
+    cutoffs = [micros_of(run) for run in runs]
+    rows = job.versions("bookings").where(F.col(STAMP) < timestamp_at(cutoffs[-1])).withColumn("run", run_index(STAMP, cutoffs))
+    facts = [lk.join_keys[0][0] for lk in FACT.lookups]
+    loaded = rows.groupBy(*FACT.keys, "run").agg(F.max_by(F.struct(*facts), F.struct(STAMP, *LINE)).alias("row"))
+    until = F.lead("run", 1, len(cutoffs) + 1).over(Window.partitionBy(*FACT.keys).orderBy("run"))
+    stood = loaded.select("row.*", "run", until.alias("until"))
+    reports = []
+    for lookup in FACT.lookups:
+        fact_col, dim_col = lookup.join_keys[0]
+        counts = stood.groupBy(F.col(fact_col).alias("natural_key"), "run", "until").agg(F.count("*").alias("n"))
+        entered = run_index("created_at", cutoffs, inclusive=True)
+        members = job.read(lookup.table).select(
+            F.col(dim_col).alias("natural_key"), F.col(lookup.surrogate_key).alias("surrogate_key"), "created_at", entered.alias("entered")
+        )
+        filled = counts.join(members, "natural_key").where("run < entered and entered < until")
+        reports.append(
+            filled.groupBy("created_at", "natural_key", "surrogate_key").agg(F.sum("n").alias("repaired_rows"))
+            .select(F.date_sub(utc_date("created_at"), 1).alias("run_date"), F.lit(lookup.table).alias("dimension"),
+                    "natural_key", "surrogate_key", "repaired_rows")
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
+def fact_late_dimension_repair_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily loads with a repair of NULL fact keys after each, caught up in one pass: what each late member filled."""
+    job = GoldJob(spark, tables_dir, "gold-late-members")
+    job.load_all(SCHEDULE)
+    report = late_member_repairs(job, SCHEDULE)
+    repair_fact_keys(job)
+    return report

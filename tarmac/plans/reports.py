@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.values import parse_amount, parse_date, parse_whole_number, utc_date
+from tarmac.operators.history import value_at, value_timeline, versions
+from tarmac.operators.latest import latest_per_key
 from tarmac.operators.silver import business_view, current_bookings, current_dimension, silver_bookings
-from tarmac.sources.bronze import SEQUENCE, read_bronze
+from tarmac.sources.bronze import LINE, SEQUENCE, data_columns, read_bronze
 
 
 def daily_revenue_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +27,29 @@ def daily_revenue_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def booking_tier_when_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current booking with the loyalty tier its passenger held when it first arrived, and holds now."""
+    bookings = read_bronze(spark, tables_dir, "bookings")
+    passengers = read_bronze(spark, tables_dir, "passengers").where(F.col("passenger_id").isNotNull())
+    columns = data_columns(passengers)
+    observed = latest_per_key(passengers.select(*columns, *SEQUENCE), ["passenger_id", "_ingested_at"], LINE)
+    history = versions(observed, ["passenger_id"], "_ingested_at", columns)
+    # Only rows with a passenger can be current, but all tell when a booking was first known.
+    order = F.when(F.col("passenger_id").isNotNull(), F.struct(*SEQUENCE))
+    current = (
+        bookings.where(F.col("booking_id").isNotNull()).groupBy("booking_id")
+        .agg(F.max_by(F.struct("passenger_id", "amount"), order).alias("latest"), F.min("_ingested_at").alias("booked_at"))
+        .where(F.col("latest").isNotNull())
+        .select("booking_id", "latest.passenger_id", parse_amount("latest.amount").alias("amount"), "booked_at")
+    )
+    tiers = value_timeline(history, ["passenger_id"], "loyalty_tier", "tiers")
+    return current.join(tiers, "passenger_id", "left").select(
+        "booking_id", "passenger_id", "amount", "booked_at",
+        value_at(F.col("tiers"), F.col("booked_at"), "loyalty_tier").alias("tier_when_booked"),
+        F.try_element_at("tiers", F.lit(-1))["loyalty_tier"].alias("tier_now"),
+    )
+
+
 def flight_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current bookings per known flight against its seat count."""
     per_flight = (

@@ -14,6 +14,7 @@ from tarmac.operators.silver import silver_bookings as silver_bookings_rows_of
 from tarmac.session import run_folder
 from tarmac.sources.bronze import DIMENSION_FEEDS, LINEAGE, bronze_path, read_bronze
 from tarmac.sources.warehouse import Warehouse
+from tarmac.streaming.history import HistoryFlow
 from tarmac.streaming.silver import (
     CurrentBookingsFlow,
     FlowResult,
@@ -106,6 +107,15 @@ def silver_airports_cdc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dimension_cdc(spark, tables_dir, "airports")
 
 
+def silver_passengers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each passenger with its period, from the bronze stream; a restart applies nothing twice."""
+    job = SilverJob(spark, tables_dir, "passengers-history")
+    for _ in range(2):
+        flow = HistoryFlow(job.wh, "passengers")
+        flow.run(job.stream("passengers"), job.checkpoint(flow.table))
+    return job.wh.read(flow.table)
+
+
 def silver_refresh_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One silver refresh: every flow runs on its own, then the business view is stored."""
     job = SilverJob(spark, tables_dir, "silver-all")
