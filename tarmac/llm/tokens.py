@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import string
@@ -28,6 +29,7 @@ class _Letters(dict[int, str]):
         super().__init__()
         self._split = split
         self.start = split(" a")[0][:-1]
+        self[ord(" ")] = " "
 
     def __missing__(self, code: int) -> str:
         units = self._split(" a" + chr(code))
@@ -59,10 +61,12 @@ class WordCache:
 
     def _learn_letters(self, words: list[str]) -> None:
         """Remember words of letters that are one unit of the model, and note those that are not as odd."""
-        normalizer, tokenize, start = self._tokenizer.normalizer, self._tokenizer.model.tokenize, self._table.start
-        for word in words:
-            letters = word.lstrip(" ")
-            unit = (normalizer.normalize_str(letters) if normalizer else letters).translate(self._table)
+        tokenize, start = self._tokenizer.model.tokenize, self._table.start
+        # Letters don't change with what stands beyond a space, so all words are looked up in one text.
+        text = " ".join([word.lstrip(" ") for word in words])
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        for word, unit in zip(words, text.translate(self._table).split(" ") if words else [], strict=True):
             if _Letters.NO_LETTER in unit:
                 self._odd.add(word)
             else:
@@ -75,10 +79,6 @@ class WordCache:
     def _learn(self, words: set[str]) -> None:
         """Remember new words; one that starts with a space follows no space in its text."""
         known, ends, odd = self._known, self._ends, self._odd
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-            ends.clear()
-            odd.clear()
         # Single line ends stand between words as well, only with ids of their own.
         lines = {w: w.replace("\n", "\n ").split("\n") for w in words if "\n" in w and _LINES.fullmatch(w)}
         letters, ended, rest = set(), [], []
@@ -103,32 +103,51 @@ class WordCache:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers in native order; a None text has none."""
-        get = self._known.get
-        out: list[list[bytes | None]] = []
-        open_texts, new = [], set()
-        for text in texts:
-            words = text.split(" ") if text else []
+        if len(self._known) > KNOWN_WORDS:
+            for memory in (self._known, self._ends, self._odd):
+                memory.clear()
+        # Nothing here forms a cycle, and looking for cycles among so many words takes long.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        known, out = self._known, []
+        open_texts: dict[int, tuple[list[str], list[int]]] = {}  # words of texts with new ones, and where these stand
+        new: set[str] = set()
+
+        def look_up(words: list[str]) -> list[bytes | None]:
             if words:
-                if "" in words:
-                    words = _CUT.split(text)
                 words[0] = " " + words[0]
-            ids = list(map(get, words))
+            ids = list(map(known.get, words))
             if None in ids:
-                open_texts.append((len(out), words))
-                new.update(w for w, x in zip(words, ids, strict=True) if x is None)
-            out.append(ids)
+                open_texts[len(out)] = words, [i for i, x in enumerate(ids) if x is None]
+            return ids
+
+        for text in texts:
+            words = text.split(" ") if text else []
+            out.append(look_up(_CUT.split(text) if "" in words else words))
+        for words, places in open_texts.values():
+            new.update([words[i] for i in places])
         # A space before other white space may belong to a longer run, which must stay whole.
         wrong = {w for w in new if w[0] != " " and w[0].isspace()}
         if wrong:
-            for k, (i, words) in enumerate(open_texts):
-                if not wrong.isdisjoint(words):
-                    words = _CUT.split(texts[i])
+            for k, (words, places) in list(open_texts.items()):
+                if any(words[i] in wrong for i in places):
+                    words = _CUT.split(texts[k])
                     words[0] = " " + words[0]
-                    open_texts[k], out[i] = (i, words), list(map(get, words))
-            new = {w for i, words in open_texts for w, x in zip(words, out[i], strict=True) if x is None}
+                    out[k] = list(map(known.get, words))
+                    open_texts[k] = words, [i for i, x in enumerate(out[k]) if x is None]
+            new = {words[i] for words, places in open_texts.values() for i in places}
         self._learn(new)
-        for i, words in open_texts:
-            out[i] = [x or get(w) for w, x in zip(words, out[i], strict=True)]
+        for k, (words, places) in open_texts.items():
+            ids = out[k]
+            for i in places:
+                ids[i] = known[words[i]]
         return [b"".join(ids) for ids in out]
 
 
