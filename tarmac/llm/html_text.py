@@ -66,7 +66,8 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[_Node, str, int]] = []
 
     def end_block(self) -> None:
-        if self.pieces:
+        # A dropped element within a sentence doesn't end the block around it.
+        if self.pieces and not self.here.dropped:
             if text := " ".join("".join(self.pieces).split()):
                 self.blocks.append((self.here, text, min(self.link_chars, len(text))))
             self.pieces, self.link_chars = [], 0
@@ -89,15 +90,18 @@ class _Page(HTMLParser):
             return
         if tag in BLOCK_TAGS:
             self.end_block()
-            if tag in PARAGRAPH_ENDS:
+            if tag in PARAGRAPH_ENDS and not self.here.dropped:
                 for node in self.here.ancestors():
                     if node.tag == "p":
                         self.here = node.parent
                     if node.tag in BLOCK_TAGS:
                         break
         if tag not in VOID_TAGS:
-            if dropped or marked:
-                self.end_block()
+            if marked and tag not in BLOCK_TAGS:
+                if any(map(str.strip, self.pieces)):
+                    dropped = True
+                else:
+                    self.end_block()
             self.here = _Node(tag, self.here, dropped, marked)
             if tag in ("article", "main") and not self.here.dropped:
                 for node in self.here.ancestors():
@@ -113,7 +117,7 @@ class _Page(HTMLParser):
                 self.end_block()
                 self.here, self.links = node.parent, 0 if tag in BLOCK_TAGS else self.links
                 break
-            if tag not in BLOCK_TAGS and node.tag in BLOCK_TAGS:
+            if tag not in BLOCK_TAGS and node.tag in BLOCK_TAGS and not node.dropped:
                 break
 
     def handle_data(self, data: str) -> None:

@@ -19,7 +19,7 @@ from tarmac.llm.shingles import mix, text_runs
 
 FREQUENT = 255
 """Rank of frequent hashes; others rank by the logarithm of their number of documents."""
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 21
 """Texts whose hashes are dealt together, which bounds a task's memory; a longer text is dealt by itself."""
 FREQUENT_SHARE = 256
 """Unless told otherwise, a hash in over 1/256 of a batch's documents ranks as frequent."""

@@ -40,6 +40,12 @@ def test_names_around_an_article_do_not_drop_it():
     assert main_text(f"<div><p>Short text.</p><div class='cookie-notice'>Cookies</div></div>{comments}") == "Short text."
 
 
+def test_dropped_elements_within_a_sentence_do_not_split_it():
+    for inline in ("<span class='ad'>Buy</span>", "<svg><text>x</text></svg>", "<button>Go</button>", "<noscript><p>On<p>Off</noscript>", "<script>'<p>'</script>"):
+        assert main_text(f"<article><p>One {inline} two</p><p>{inline} Three</p></article><p>Out</p>") == "One two\nThree"
+    assert main_text("<article><p>One<nav><p>Menu</nav>two</article>") == "One\ntwo"
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == ""
     assert main_text("just text") == "just text"
