@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Each stage is ``(name, function)``; the function takes ``(spark, docs, tables_dir)`` and returns the documents it keeps,
-in the columns of ``documents``. The last stage returns the packed sequences.
+in the columns of ``documents``. The last stage returns the packed sequences. Documents may have further columns of any
+name; all but the last stage return them unchanged. Rows with a NULL or wordless text go at the first stage.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.llm.carried import carry_columns
 from tarmac.llm.decontamination import contaminated, find_passages
 from tarmac.llm.language_id import learn_filters, predict_language
 from tarmac.llm.ngram_join import one_per_group
@@ -20,9 +22,13 @@ from tarmac.session import run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text in a language; what the languages look like is learned from the labelled ones."""
-    named = predict_language(docs, learn_filters(docs.select("doc_id", "text", "lang")))
-    return named.where("lang_pred <> 'und'").select(*docs.columns)
+    """Drop documents without text in a known language; what these look like is learned from the labelled ones.
+
+    A text of some length goes too if no language knows anything in it; shorter ones stay.
+    """
+    filters = learn_filters(docs.select("doc_id", "text", "lang"))
+    known = lambda rows: predict_language(rows, filters).where("lang_pred <> 'und' and (score > 0 or length(text) < 50)")
+    return carry_columns(docs, ["doc_id", "text"], known)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,12 +38,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
-    return drop_repeats(docs)
+    return carry_columns(docs, ["doc_id", "text", "n_chars"], drop_repeats)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark passages."""
-    return find_passages(docs, table(spark, tables_dir, "benchmark")).where(~contaminated()).select(*docs.columns)
+    items = table(spark, tables_dir, "benchmark")
+    return carry_columns(docs, ["doc_id", "text"], lambda rows: find_passages(rows, items).where(~contaminated()))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
