@@ -20,6 +20,7 @@ from tarmac.llm.shingles import mix, text_bytes, text_runs
 
 GRAM_BYTES = 5
 BLOCK_BYTES = 1 << 20
+PART_BYTES = 1 << 21
 SAMPLE_PER_LANGUAGE = 2000
 """About so many labelled texts of each language are learned from, picked by a hash of their ids."""
 LEAST_SHARE = 1 / 5000
@@ -155,7 +156,7 @@ def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, score = np.full(len(batch), -1), np.zeros(len(batch))
-            for part in text_runs(batch.column(at)) if filters.languages else ():
+            for part in text_runs(batch.column(at), PART_BYTES) if filters.languages else ():
                 texts = batch.column(at)[part]
                 named, counts = _has_letters(*text_bytes(texts)), filters.counts(texts)
                 best[part] = np.where(named, counts.argmax(axis=1), -1)
@@ -163,6 +164,8 @@ def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             names = np.array([*filters.languages, "und"], object)[best]
             arrays = [*batch.columns, pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1))]
             yield pa.RecordBatch.from_arrays(arrays, names=[*batch.schema.names, "lang_pred", "score"])
+        # Later stages use the same process and would find this memory taken.
+        pa.default_memory_pool().release_unused()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return kept.mapInArrow(run, f"{fields}, lang_pred string, score double")
