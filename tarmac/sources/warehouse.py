@@ -19,7 +19,7 @@ import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.session import file_system, path_exists
@@ -120,7 +120,7 @@ class Warehouse:
         """
         keys, name, parts = list(keys), self.name(table), self._keyed_parts(table)
         marked = rows.withColumn(PART, part_of(keys, parts))
-        touched = sorted(r[PART] for r in marked.select(PART).distinct().collect())
+        touched = self._touched(rows, keys, parts)
         if not touched:
             return
         current = self.spark.table(name)
@@ -130,15 +130,23 @@ class Warehouse:
     def remove(self, table: str, gone: DataFrame, keys: Sequence[str]) -> None:
         """Take out the rows whose ``keys`` are in ``gone``, rewriting only the parts that may hold them."""
         keys, parts = list(keys), self._keyed_parts(table)
-        touched = sorted(r[PART] for r in gone.select(part_of(keys, parts).alias(PART)).distinct().collect())
+        touched = self._touched(gone, keys, parts)
         if touched:
             kept = self.spark.table(self.name(table)).where(F.col(PART).isin(touched)).join(gone.select(*keys), keys, "left_anti")
             self._put(table, kept, keys, touched, parts)
 
+    @staticmethod
+    def _touched(rows: DataFrame, keys: Sequence[str], parts: int) -> list[int]:
+        """The parts that hold the keys of ``rows``."""
+        if parts == 1:
+            return [] if rows.isEmpty() else [0]
+        return sorted(r[PART] for r in rows.select(part_of(keys, parts).alias(PART)).distinct().collect())
+
     def _put(self, table: str, rows: DataFrame, keys: Sequence[str], touched: Sequence[int], parts: int) -> None:
         """Write the new contents of some parts, then point the catalog at them."""
         name, location = self.name(table), self.location(table)
-        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(location)
+        counts = Observation()
+        rows.hint("rebalance", PART).observe(counts, F.count("*").alias("rows")).write.partitionBy(PART).parquet(location)
         known = {int(r["partition"].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         for part in touched:
             folder = f"{location}/{PART}={part}"
@@ -151,8 +159,7 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} ADD PARTITION ({PART} = {part}) LOCATION '{folder}'")
             self._note(table, part, folder)
         self.spark.catalog.refreshTable(name)
-        held = self.spark.table(name).where(F.col(PART).isin(list(touched))).count()
-        self._fit(table, keys, held, len(touched))
+        self._fit(table, keys, counts.get["rows"], len(touched))
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Make ``df`` the contents of a table without keys; creates the table on first use.
