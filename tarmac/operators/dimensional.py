@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.values import micros_of, timestamp_at
@@ -113,12 +113,15 @@ def load_dimension(
     changes: DataFrame,
     runs: Sequence[str],
     since: str | None = None,
+    named: DataFrame | None = None,
 ) -> LoadReport:
     """Load changed members into the dimension table, keyed and stamped.
 
     ``changes`` holds silver rows (one or several versions per key) with the
     stamp column. An existing member is replaced only by a strictly newer row,
-    keeping its surrogate key and ``created_at``.
+    keeping its surrogate key and ``created_at``. Keys that facts name
+    (``named``, from ``named_members``) and that no row brings by then become
+    placeholder members: without attributes or stamp, until their row arrives.
     """
     cutoffs = sorted(micros_of(r) for r in runs)
     keys = list(spec.keys)
@@ -127,6 +130,13 @@ def load_dimension(
     mark = effective_mark(target, spec.stamp, since)
     rows = _visible_changes(changes, spec.stamp, mark, cutoffs, spec.stamped_by_runs)
     members = _latest_with_runs(rows, keys, attrs, spec.stamp, spec.tie_break)
+    if named is None:
+        members = members.withColumn("_inferred", F.lit(False))
+    else:
+        inferred = F.col("_first_run").isNull() | F.coalesce(F.col("_named_run") < F.col("_first_run"), F.lit(False))
+        members = members.join(named, keys, "full").withColumn("_inferred", inferred).withColumns(
+            {"_first_run": F.least("_first_run", "_named_run"), "_last_run": F.coalesce("_last_run", "_named_run")}
+        ).drop("_named_run")
 
     sk = spec.surrogate_key
     out_cols = keys + attrs + [sk] + AUDIT_COLUMNS
@@ -142,12 +152,12 @@ def load_dimension(
 
     existing = (
         looked_up.filter(F.col(sk).isNotNull())
-        .filter(F.coalesce(F.col(spec.stamp) > F.col("_t_stamp"), F.lit(False)))
+        .filter(F.col(spec.stamp).isNotNull() & (F.col("_t_stamp").isNull() | (F.col(spec.stamp) > F.col("_t_stamp"))))
         .withColumn("updated_at", _run_time(F.col("_last_run"), cutoffs))
         .select(*out_cols)
     )
     new = looked_up.filter(F.col(sk).isNull()).drop(sk, "created_at", "_t_stamp")
-    keyed = assign_surrogate_keys(new, ["_first_run", *keys], sk, max_surrogate_key(target, sk)).select(
+    keyed = assign_surrogate_keys(new, ["_first_run", "_inferred", *keys], sk, max_surrogate_key(target, sk)).select(
         *keys, *attrs, sk,
         _run_time(F.col("_first_run"), cutoffs).alias("created_at"),
         _run_time(F.col("_last_run"), cutoffs).alias("updated_at"),
@@ -211,6 +221,47 @@ def correct_fact(wh: Warehouse, spec: FactSpec, source: DataFrame, columns: Sequ
     return changed.count()
 
 
+def loaded_versions(wh: Warehouse, spec: FactSpec, source: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """The row of each fact key that each of ``runs`` is going to load, with the run's number from 1 as ``_run``."""
+    cutoffs, keys = sorted(micros_of(r) for r in runs), list(spec.keys)
+    mark = effective_mark(wh.read(spec.table), spec.stamp, None)
+    rows = _visible_changes(source, spec.stamp, mark, cutoffs, spec.stamped_by_runs)
+    latest = F.max_by(F.struct(*(c for c in spec.columns if c not in keys)), _order_struct(rows, spec.stamp, spec.tie_break))
+    return rows.groupBy(*keys, "_run").agg(latest.alias("_row")).select(*keys, "_run", "_row.*")
+
+
+def named_members(versions: DataFrame, lookup: DimensionLookup) -> DataFrame:
+    """The members that facts name, with the first run that loads such a fact; ``versions`` is from ``loaded_versions``."""
+    pairs = [F.col(fact_col).alias(dim_col) for fact_col, dim_col in lookup.join_keys]
+    return versions.dropna(subset=[fact_col for fact_col, _ in lookup.join_keys]).groupBy(*pairs).agg(F.min("_run").alias("_named_run"))
+
+
+def fact_changes(wh: Warehouse, spec: FactSpec, source: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """What each of ``runs`` is going to change in the stored fact; call it between the dimension loads and the fact load.
+
+    One row per run (``run_at``) and fact key that is new or differs from the row before in any column but the stamp:
+    ``change`` ('insert' or 'update'), ``changed_columns`` and the fact's columns after the load. NULL equals only NULL.
+    """
+    cutoffs, keys = sorted(micros_of(r) for r in runs), list(spec.keys)
+    loaded = loaded_versions(wh, spec, source, runs).withColumn("run_at", _run_time(F.col("_run"), cutoffs))
+    facts = lookup_dimensions(loaded, wh, spec.lookups, as_of=F.col("run_at"))
+    target = wh.read(spec.table)
+    if target is not None:
+        replaced = target.join(loaded.select(*keys), keys, "left_semi").withColumns({"_run": F.lit(0), "run_at": F.lit(None).cast("timestamp")})
+        facts = facts.unionByName(replaced)
+    columns = [c for c in (*spec.columns, *(lk.surrogate_key for lk in spec.lookups)) if c not in keys and c != spec.stamp]
+    # A key has at most one row for each run.
+    facts = facts.withColumn("_before", F.lag(F.struct(*columns)).over(Window.partitionBy(*keys).orderBy("_run")))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"_before.{c}").eqNullSafe(F.col(c)), F.lit(c)) for c in columns)))
+    new = F.col("_before").isNull()
+    return (
+        facts.withColumn("change", F.when(new, F.lit("insert")).otherwise(F.lit("update")))
+        .withColumn("changed_columns", F.when(new, F.array().cast("array<string>")).otherwise(differing))
+        .where((F.col("_run") > 0) & (new | (F.size("changed_columns") > 0)))
+        .select("run_at", *keys, "change", "changed_columns", *columns)
+    )
+
+
 def load_fact(
     wh: Warehouse,
     spec: FactSpec,

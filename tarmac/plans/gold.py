@@ -20,9 +20,12 @@ from tarmac.operators.dimensional import (
     FactSpec,
     LoadReport,
     correct_fact,
+    fact_changes,
     load_dimension,
     load_fact,
+    loaded_versions,
     lookup_dimensions,
+    named_members,
     run_index,
 )
 from tarmac.operators.incremental import DEFAULT_MARK, changed_since, high_water_mark
@@ -397,3 +400,53 @@ def fact_late_dimension_repair_schedule(spark: SparkSession, tables_dir: str) ->
     report = late_member_repairs(job, SCHEDULE)
     repair_fact_keys(job)
     return report
+
+
+def publish_fact_changes(job: GoldJob, runs: list[str], feed: str = "factBookings_changes") -> DataFrame:
+    """Load dimensions and fact for ``runs``, adding what each run changed in the fact to the stored ``feed``.
+
+    Changes are published before the fact takes them. If a load is cut off in between, its repetition finds the day in
+    the feed and only completes the fact.
+    """
+    for dimension in DIMENSION_FEEDS:
+        job.load_dimension(dimension, runs)
+    changes = fact_changes(job.wh, FACT, job.versions("bookings"), runs)
+    job.wh.append(feed, changes.withColumn("run_date", F.date_sub(utc_date("run_at"), 1)).drop("run_at"), "run_date")
+    job.load_fact(runs)
+    published = job.read(feed)
+    return published.select("run_date", *(c for c in published.columns if c != "run_date"))
+
+
+def fact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each daily load changed in the bookings fact, for systems that apply changes instead of copying the table."""
+    return publish_fact_changes(GoldJob(spark, tables_dir, "gold-change-feed"), SCHEDULE)
+
+
+def load_with_inferred_members(job: GoldJob, runs: list[str]) -> None:
+    """Load the star so that every fact finds its members: those still unknown get placeholders before the fact loads."""
+    versions = loaded_versions(job.wh, FACT, job.versions("bookings"), runs).checkpoint()
+    for lookup in FACT.lookups:
+        feed = next(f for f, spec in DIMENSIONS.items() if spec.table == lookup.table)
+        load_dimension(job.wh, DIMENSIONS[feed], job.versions(feed), runs, named=named_members(versions, lookup))
+    job.load_fact(runs)
+
+
+def inferred_members(job: GoldJob) -> DataFrame:
+    """Every member of the three dimensions, whether it is still a placeholder, and how many facts name it."""
+    fact, reports = job.read(FACT.table), []
+    for lookup in FACT.lookups:
+        fact_col, dim_col = lookup.join_keys[0]
+        named = fact.groupBy(F.col(fact_col).alias("natural_key")).agg(F.count("*").alias("n"))
+        members = job.read(lookup.table).select(
+            F.lit(lookup.table).alias("dimension"), F.col(dim_col).alias("natural_key"), F.col(lookup.surrogate_key).alias("surrogate_key"),
+            F.col(STAMP).isNull().alias("placeholder"), "created_at",
+        )
+        reports.append(members.join(named, "natural_key", "left").select(*members.columns, F.coalesce("n", F.lit(0)).cast("long").alias("fact_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def gold_load_inferred_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The members left by daily loads that put placeholders in for members which bookings name before they arrive."""
+    job = GoldJob(spark, tables_dir, "gold-inferred")
+    load_with_inferred_members(job, SCHEDULE)
+    return inferred_members(job)

@@ -8,15 +8,19 @@ flight is reduced by map-side partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import parse_amount, parse_date, parse_whole_number, utc_date
+from tarmac.functions.values import micros_of, parse_amount, parse_date, parse_whole_number, timestamp_at, utc_date
+from tarmac.operators.dimensional import run_index
 from tarmac.operators.history import value_at, value_timeline, versions
 from tarmac.operators.latest import latest_per_key
-from tarmac.operators.silver import business_view, current_bookings, current_dimension, silver_bookings
+from tarmac.operators.quality import expect_or_drop
+from tarmac.operators.silver import BOOKING_RULES, business_view, current_bookings, current_dimension, silver_bookings
 from tarmac.sources.bronze import LINE, SEQUENCE, data_columns, read_bronze
 
+MONTH_CLOSES = [f"2025-{month:02d}-01 00:00:00" for month in range(2, 8)]
+
 
 def daily_revenue_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings and revenue per airport and booking date; NULL is a group of its own."""
@@ -27,6 +31,43 @@ def daily_revenue_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def revenue_by_month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per booking month as known at each month-end close, with what changed since the close before.
+
+    A booking is first reduced to the versions that stood at a close, at most one for each. A month that has lost all
+    its bookings since the close before still gets its row; NULL is a month of its own.
+    """
+    closes = [micros_of(c) for c in MONTH_CLOSES]
+    rows = expect_or_drop(read_bronze(spark, tables_dir, "bookings"), BOOKING_RULES).where(F.col("_ingested_at") < timestamp_at(closes[-1]))
+    values = F.struct(F.trunc(parse_date("row.booking_date"), "month").alias("month"), parse_amount("row.amount").alias("amount"))
+    versions_at = (
+        rows.groupBy("booking_id", run_index("_ingested_at", closes).alias("close"))
+        .agg(F.max_by(F.struct("booking_date", "amount"), F.struct(*SEQUENCE)).alias("row"))
+        .select("booking_id", "close", values.alias("now"))
+    )
+    by_close = Window.partitionBy("booking_id").orderBy("close")
+    last_close = F.lead("close", 1, len(closes) + 1).over(by_close) - 1
+    stood = versions_at.select("close", "now", F.lag("now").over(by_close).alias("replaced"), last_close.alias("last")).select(
+        "close", "now", "replaced", F.explode(F.sequence("close", "last")).alias("at")
+    ).withColumn("before", F.when(F.col("at") == F.col("close"), F.col("replaced")).otherwise(F.col("now")))
+    new, same_month = F.col("before").isNull(), F.col("before.month").eqNullSafe(F.col("now.month"))
+    moved = ~new & ~same_month
+
+    def entry(month: str, amount: Column, **flags: Column) -> Column:
+        return F.struct(F.col(month).alias("booking_month"), amount.alias("amount"), *(flags[f].cast("int").alias(f) for f in flags))
+
+    no = F.lit(False)
+    repriced = ~new & same_month & ~F.col("before.amount").eqNullSafe(F.col("now.amount"))
+    here = entry("now.month", F.col("now.amount"), bookings=F.lit(True), added=new, repriced=repriced, moved_in=moved, moved_out=no)
+    left = entry("before.month", F.lit(None).cast("double"), bookings=no, added=no, repriced=no, moved_in=no, moved_out=F.lit(True))
+    entries = stood.select("at", F.explode(F.when(moved, F.array(here, left)).otherwise(F.array(here))).alias("e")).select("at", "e.*")
+    return entries.groupBy("at", "booking_month").agg(
+        F.sum("bookings").alias("bookings"), F.sum("amount").alias("revenue"),
+        *(F.sum(c).alias(c) for c in ("added", "repriced", "moved_in", "moved_out")),
+    ).select(F.element_at(F.array(*(timestamp_at(c) for c in closes)), F.col("at")).alias("close_at"), "booking_month",
+             "bookings", "revenue", "added", "repriced", "moved_in", "moved_out")
+
+
 def booking_tier_when_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current booking with the loyalty tier its passenger held when it first arrived, and holds now."""
     bookings = read_bronze(spark, tables_dir, "bookings")

@@ -18,6 +18,7 @@ import hashlib
 import math
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +128,25 @@ class Warehouse:
         kept = current.where(F.col(PART).isin(touched)).join(rows.select(*keys), keys, "left_anti")
         self._put(table, kept.unionByName(marked.select(*current.columns)), keys, touched, parts)
 
+    def append(self, table: str, rows: DataFrame, day: str) -> None:
+        """Add ``rows`` to a table split by the date column ``day``, which comes last in it.
+
+        Days that the table already holds are left as they are, so a repeated load adds nothing twice.
+        """
+        name, location = self.name(table), self.location(table)
+        if not self.exists(table):
+            empty = self.spark.createDataFrame([], rows.schema)
+            empty.write.format("parquet").option("path", self.location(table)).partitionBy(day).saveAsTable(name)
+        known = [r["partition"].split("=")[1] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()]
+        new = rows.where(~F.col(day).isin([date.fromisoformat(d) for d in known])) if known else rows
+        new.hint("rebalance", day).write.partitionBy(day).parquet(location)
+        system, root = file_system(self.spark, location)
+        days = [s.getPath().getName().split("=")[1] for s in system.listStatus(root) if s.isDirectory()]
+        if days:
+            added = " ".join(f"PARTITION ({day} = DATE'{d}') LOCATION '{location}/{day}={d}'" for d in days)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+            self.spark.catalog.refreshTable(name)
+
     def remove(self, table: str, gone: DataFrame, keys: Sequence[str]) -> None:
         """Take out the rows whose ``keys`` are in ``gone``, rewriting only the parts that may hold them."""
         keys, parts = list(keys), self._keyed_parts(table)

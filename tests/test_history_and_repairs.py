@@ -156,3 +156,75 @@ def test_promoted_fields_leave_the_rescued_text(spark):
     assert rows[1]._rescued_data == '{"x":"1","é\\"":"2","x":"3","_file_path":"f"}'
     assert [rows[i]._rescued_data for i in range(2, 7)] == texts[2:7]
     assert json.loads(rows[2]._rescued_data)["Promo"] == "b"
+
+
+def test_change_feed_tells_what_daily_loads_changed(spark, tables, tmp_path):
+    runs = gold.daily_runs(DAY_ONE.date(), DAY_ONE.date() + timedelta(days=5))
+    daily, wanted, stored = GoldJob(spark, tables, "daily-changes"), {}, {}
+    for run in runs:
+        daily.load_all([run])
+        after = {r.booking_id: r.asDict() for r in daily.read(FACT.table).drop(gold.STAMP).collect()}
+        for key, row in after.items():
+            differing = [c for c in row if key in stored and stored[key][c] != row[c]]
+            if key not in stored or differing:
+                day = (datetime.fromisoformat(run) - timedelta(days=1)).date()
+                wanted[day, key] = {**row, "change": "update" if differing else "insert", "changed_columns": differing}
+        stored = after
+    assert {"insert", "update"} == {w["change"] for w in wanted.values()}
+    once = gold.publish_fact_changes(GoldJob(spark, tables, "changes-once"), runs)
+    resumed = str(tmp_path / "resumed")
+    for part in (runs[:2], runs[2:3], runs[2:3], runs[3:], runs):
+        last = gold.publish_fact_changes(GoldJob(spark, tables, "", resumed), part)
+    for feed in (once, last):
+        rows = [r.asDict() for r in feed.collect()]
+        assert {(r.pop("run_date"), r["booking_id"]): r for r in rows} == wanted and len(rows) == len(wanted)
+
+
+def test_placeholders_caught_up_equal_daily_loads(spark, tables):
+    runs = gold.daily_runs(DAY_ONE.date(), DAY_ONE.date() + timedelta(days=5))
+    daily, once = GoldJob(spark, tables, "inferred-daily"), GoldJob(spark, tables, "inferred-once")
+    known = {}
+    for run in runs:
+        gold.load_with_inferred_members(daily, [run])
+        members = {(r.dimension, r.natural_key): r for r in gold.inferred_members(daily).collect()}
+        assert all((members[k].surrogate_key, members[k].created_at) == (r.surrogate_key, r.created_at) for k, r in known.items())
+        filled = [k for k, r in known.items() if r.placeholder and not members[k].placeholder]
+        known = members
+        for lookup in FACT.lookups:
+            assert daily.read(FACT.table).where(F.col(lookup.surrogate_key).isNull() & F.col(lookup.join_keys[0][0]).isNotNull()).isEmpty()
+    assert filled or any(r.placeholder for r in known.values())
+    gold.load_with_inferred_members(once, runs)
+    assert {(r.dimension, r.natural_key): r for r in gold.inferred_members(once).collect()} == known
+    for lookup in FACT.lookups:
+        keys = sorted(r.surrogate_key for r in known.values() if r.dimension == lookup.table)
+        assert keys == list(range(1, len(keys) + 1))
+        # Attributes and times of members agree too, whether filled at once or later.
+        assert sorted(map(repr, daily.read(lookup.table).collect())) == sorted(map(repr, once.read(lookup.table).collect()))
+
+
+def test_month_closes_follow_every_booking(spark, tmp_path):
+    rng = random.Random(3)
+    dates = ["2025-01-05", "2025-01-31", "2025-02-01", "bad", None]
+    rows = [
+        (rng.choice([None, *(f"B{i}" for i in range(30))]), rng.choice(["P", "P", "P", None]), rng.choice(["1", "2", None]), rng.choice(dates),
+         None, "f.csv", line, datetime(2025, 1, 1) + timedelta(days=rng.randrange(200)))
+        for line in range(150)
+    ]
+    rows.append(("EDGE", "P", "5", "2025-01-05", None, "f.csv", 150, datetime(2025, 2, 1)))
+    spark.createDataFrame(rows, "booking_id string, passenger_id string, amount string, booking_date string, " + LOAD).write.parquet(f"{tmp_path}/bronze_bookings.parquet")
+    wanted, before = {}, {}
+    for month in range(2, 8):
+        close, now = datetime(2025, month, 1), {}
+        for r in sorted((r for r in rows if r[0] and r[1] and r[7] < close), key=lambda r: (r[7], r[6])):
+            now[r[0]] = (r[3] and r[3] != "bad" and datetime.fromisoformat(r[3]).date().replace(day=1) or None, r[2] and float(r[2]))
+        for m in {v[0] for v in [*now.values(), *before.values()]}:
+            here = {b: v[1] for b, v in now.items() if v[0] == m}
+            then = {b: v[1] for b, v in before.items() if v[0] == m}
+            amounts = [a for a in here.values() if a is not None]
+            wanted[close, m] = (
+                len(here), sum(amounts) if amounts else None, sum(b not in before for b in here), sum(b in then and then[b] != here[b] for b in here),
+                sum(b in before and b not in then for b in here), sum(b not in here for b in then),
+            )
+        before = now
+    got = reports.revenue_by_month_close(spark, str(tmp_path)).collect()
+    assert {tuple(r[:2]): tuple(r[2:]) for r in got} == wanted and len(got) == len(wanted)
