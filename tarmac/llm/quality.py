@@ -13,6 +13,8 @@ from tarmac.session import shared_folder
 
 SPACE = r"[\x20\x09-\x0D]+"
 SAMPLE_ROWS = 2000
+# Each sampled row is judged this often when a rule's cost is measured.
+SAMPLE_REPEATS = 10
 
 
 @dataclass(frozen=True)
@@ -73,16 +75,28 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 def order_rules(docs: DataFrame, rules: Sequence[QualityRule], sample_rows: int = SAMPLE_ROWS) -> list[QualityRule]:
     """Rules by falling rejection per cost, both taken from about ``sample_rows`` rows of ``docs``.
 
-    The order changes how much work the cascade does, never which rows it keeps.
+    A rule's cost is the time it takes beyond that of a rule which does nothing, so starting a job doesn't count. The
+    order changes how much work the cascade does, never which rows it keeps.
     """
     shared_folder(docs.sparkSession)
     total = docs.count()
     drawn = text_measures(docs.sample(min(1.0, sample_rows / total), seed=1) if total else docs).checkpoint()
+    repeated = drawn.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_REPEATS))))
+
+    def measure(fails: Column) -> tuple[float, float]:
+        """The share of rows rejected, and the shortest of three times in seconds."""
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            rejected = repeated.agg(F.avg(F.coalesce(fails, F.lit(False)).cast("int"))).first()[0] or 0.0
+            times.append(time.perf_counter() - start)
+        return rejected, min(times)
+
+    _, idle = measure(F.col("n_words") < 0)
 
     def worth(rule: QualityRule) -> float:
-        start = time.perf_counter()
-        rejected = drawn.agg(F.avg(F.coalesce(rule.fails, F.lit(False)).cast("int"))).first()[0] or 0.0
-        return rejected / (time.perf_counter() - start)
+        rejected, seconds = measure(rule.fails)
+        return rejected / max(seconds - idle, 1e-3)
 
     return sorted(rules, key=worth, reverse=True)
 

@@ -29,8 +29,9 @@ URL_RULES = [
     UrlRule("block", "net", "/es/"),
     UrlRule("block", "net", "/fr/"),
 ]
-SPAM_GLOBS = [f"*{word}*{path}" for word in ("spam", "bets", "casino", "pills") for path in ("", "/**")]
-"""Blocked where no rule decides: hosts that name what they advertise, with or without a path."""
+SPAM_WORDS = ["spam", "bets", "casino", "pills"]
+SPAM_GLOBS = [f"{before}{word}{after}" for word in SPAM_WORDS for before in ("", "*.", "*-") for after in ("", "/**", ".**", "-**")]
+"""Blocked where no rule decides: hosts that name what they advertise as a whole word between dots, hyphens and their ends."""
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -38,3 +38,13 @@ def test_cascade_keeps_the_same_rows_in_any_order(spark):
     assert order_rules(docs.limit(0), rules)
     late = [QualityRule("first", F.lit(True)), QualityRule("never", F.raise_error(F.lit("evaluated")).isNull())]
     assert {r[0] for r in docs.select(cascade(late)).collect()} == {"first"}
+
+
+def test_costly_rules_come_later(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 300).alias("text"))
+    digest = F.col("text")
+    for _ in range(60):
+        digest = F.sha2(F.concat(digest, F.col("text")), 512)
+    costly, cheap = QualityRule("costly", digest != ""), QualityRule("cheap", F.col("n_words") > 0)
+    never = QualityRule("never", F.col("n_words") < 0)
+    assert [r.name for r in order_rules(docs, [never, costly, cheap])] == ["cheap", "costly", "never"]

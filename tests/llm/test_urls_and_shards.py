@@ -38,6 +38,8 @@ def test_spam_hosts_are_blocked_without_a_path_too(spark):
     ends = {"": "block", "/": "block", "?x=1": "block", "#top": "block", "/a/b": "block"}
     expected = {f"https://cheap-pills.example.org{end}": verdict for end, verdict in ends.items()}
     expected |= {"https://example.org": "allow", "https://example.org/pills": "allow", "https://example.org?q=pills": "allow"}
+    expected |= {f"https://{host}/a": "allow" for host in ("alphabets.org", "spills.gov.uk", "antispam.org", "x.org/a.pills.b")}
+    expected |= {f"https://{host}": "block" for host in ("pills.example.org/a", "best.casino", "best.casino/a", "x.bets-now.org", "casino")}
     pages = spark.createDataFrame([(u,) for u in expected], "url string")
     assert {r.url: r.verdict for r in judge_urls(pages, URL_RULES, SPAM_GLOBS).collect()} == expected
 
