@@ -52,3 +52,23 @@ def test_nearby_terms_empty_tables_and_repeated_rows(spark):
     assert got == [(0, 13), (1, 0), (1, 0)]
     assert {r.n_hit for r in find_passages(docs, items.limit(0)).collect()} == {0}
     assert find_passages(docs.limit(0), items).collect() == []
+
+
+def test_near_matches_with_an_inserted_missing_or_replaced_word(spark):
+    passage = [f"t{i}" for i in range(13)]
+    before = [f"b{i}" for i in range(20)]
+    texts = {}
+    for i in range(13):
+        texts[i] = before[:i] + passage[:i] + ["other"] + passage[i + 1 :]
+        texts[20 + i] = before[: i + 4] + passage[: max(i, 1)] + ["more"] + passage[max(i, 1) :]
+        texts[40 + i] = passage[:i] + passage[i + 1 :] + before
+    texts[60], texts[61], texts[62] = passage[::-1], passage[:6] + before, before + passage
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(passage)), (8, "t5 t5 unseen"), (9, "unseen")], "item_id long, text string")
+    got = {r.doc_id: r for r in find_passages(docs, items).collect()}
+    near = {i: {(n.start, *n["items"]) for n in r.near} for i, r in got.items()}
+    for i in range(13):
+        assert got[i].n_hit == 0 and near[i] == {(i, "7")}
+        assert any(item == "7" and abs(start - i - 4) <= 1 for start, item in near[20 + i])
+        assert any(item == "7" and abs(start) <= 1 for start, item in near[40 + i])
+    assert near[60] == near[61] == near[62] == set() and got[62].n_hit == 13
