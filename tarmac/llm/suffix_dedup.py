@@ -249,7 +249,10 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     table = shared_hashes(keyed.select(F.col("row").alias("doc_id"), "text"), _hash_sets(width), buckets, FREQUENT_SHARE)
     keys = table.where(F.size("keys") > 0).selectExpr("doc_id as row", "keys").join(copies, "row", "left_anti").dropDuplicates(["row"]).checkpoint()
-    segments = keyed.join(keys, "row").select("row", F.col("doc_id").cast("long"), "text", "keys").mapInArrow(_emit_segments(width, buckets), _SEGMENT_TYPE)
+    # All columns are read here, as they are at the end, so that Spark shuffles the texts once for both joins.
+    others = F.struct(F.lit(0).alias("c"), *(keyed[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(keyed.columns) if c not in ("row", "doc_id", "text")))
+    mine = keyed.join(keys, "row").select("row", keyed["doc_id"].cast("long").alias("doc_id"), keyed["text"], keys["keys"], others.alias("others"))
+    segments = mine.mapInArrow(_emit_segments(width, buckets), _SEGMENT_TYPE)
     spans = segments.groupBy("bucket").applyInArrow(_find_spans(width), _SPAN_TYPE).unionByName(copies)
     spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
     joined = keyed.join(spans, "row", "left").drop("row")
