@@ -163,7 +163,7 @@ def load_dimension(
         _run_time(F.col("_last_run"), cutoffs).alias("updated_at"),
     )
     if target is None:
-        wh.create(spec.table, keyed.select(*out_cols), keys)
+        wh.create(spec.table, keyed.select(*out_cols), keys, rows=looked_up.count())
         return LoadReport(spec.table, inserted=wh.read(spec.table).count(), created=True)
     tagged = existing.withColumn("_action", F.lit("update")).unionByName(keyed.withColumn("_action", F.lit("insert")))
     tagged = tagged.checkpoint(eager=True)
@@ -284,7 +284,7 @@ def load_fact(
     looked_up = lookup_dimensions(latest, wh, spec.lookups, as_of)
     facts = looked_up.select(*spec.columns, *[lk.surrogate_key for lk in spec.lookups])
     if target is None:
-        wh.create(spec.table, facts, keys)
+        wh.create(spec.table, facts, keys, rows=rows.count())
         return LoadReport(spec.table, inserted=wh.read(spec.table).count(), created=True)
     changes_set = merge_changes(target, facts, keys, spec.stamp).checkpoint(eager=True)
     counts = {r["_action"]: r["n"] for r in changes_set.groupBy("_action").agg(F.count("*").alias("n")).collect()}

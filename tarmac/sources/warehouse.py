@@ -17,16 +17,20 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import file_system, path_exists
 
 PART = "_part"
 _NEW = "__new"
+FEW_ROWS = 200_000
+"""Changes up to this many are sent to every task, so that the table isn't shuffled for them."""
+SLICES = 4
+"""Tasks that share the work on a part."""
 
 
 def part_of(keys: Sequence[str], parts: int) -> Column:
@@ -67,8 +71,15 @@ class Warehouse:
     def location(self, table: str) -> str:
         return f"{self.root}/{self.database}/{table}/{uuid.uuid4().hex[:16]}"
 
-    def create(self, table: str, df: DataFrame, keys: Sequence[str] | None = None) -> None:
-        """Create the table from ``df`` (the initial load); with ``keys`` it can be upserted part by part."""
+    def create(self, table: str, df: DataFrame, keys: Sequence[str] | None = None, rows: int = 0) -> None:
+        """Create the table from ``df`` (the initial load); with ``keys`` it can be upserted part by part.
+
+        Name about how many ``rows`` a large one has, and it is written in its parts at once instead of split afterwards.
+        """
+        if keys is not None and rows > 4 * self.rows_per_part:
+            parts = math.ceil(rows / self.rows_per_part)
+            self._create(table, df.withColumn(PART, part_of(keys, parts)).hint("rebalance", PART), keys, parts)
+            return
         self._create(table, df if keys is None else df.withColumn(PART, F.lit(0)), keys, 1)
         if keys is not None:
             self._fit(table, keys, self.spark.table(self.name(table)).count(), 1)
@@ -124,9 +135,21 @@ class Warehouse:
         touched = self._touched(rows, keys, parts)
         if not touched:
             return
-        current = self.spark.table(name)
-        kept = current.where(F.col(PART).isin(touched)).join(rows.select(*keys), keys, "left_anti")
-        self._put(table, kept.unionByName(marked.select(*current.columns)), keys, touched, parts)
+        current = self.spark.table(name).where(F.col(PART).isin(list(touched)))
+        marked = marked.select(*current.columns)
+        if sum(touched.values()) <= FEW_ROWS:
+            kept = current.join(F.broadcast(rows.select(*keys)), keys, "left_anti").select(*current.columns)
+            contents = kept.unionByName(marked.repartition(PART))
+        else:
+            # One shuffle brings the rows of a key together and those of a part into few files.
+            both = current.withColumn("_is_new", F.lit(False)).unionByName(marked.withColumn("_is_new", F.lit(True)))
+            both = both.withColumn("_slice", F.pmod(F.hash(*keys), F.lit(SLICES))).repartition(PART, "_slice")
+            replaced = F.max("_is_new").over(Window.partitionBy(PART, "_slice", *keys))
+            complete = F.lit(True)
+            for key in keys:  # NULL equals nothing
+                complete &= F.col(key).isNotNull()
+            contents = both.withColumn("_replaced", replaced & complete).where("_is_new OR NOT _replaced").select(*current.columns)
+        self._put(table, contents, keys, touched, parts)
 
     def append(self, table: str, rows: DataFrame, day: str) -> None:
         """Add ``rows`` to a table split by the date column ``day``, which comes last in it.
@@ -152,21 +175,20 @@ class Warehouse:
         keys, parts = list(keys), self._keyed_parts(table)
         touched = self._touched(gone, keys, parts)
         if touched:
-            kept = self.spark.table(self.name(table)).where(F.col(PART).isin(touched)).join(gone.select(*keys), keys, "left_anti")
-            self._put(table, kept, keys, touched, parts)
+            kept = self.spark.table(self.name(table)).where(F.col(PART).isin(list(touched))).join(gone.select(*keys), keys, "left_anti")
+            self._put(table, kept.hint("rebalance", PART), keys, touched, parts)
 
     @staticmethod
-    def _touched(rows: DataFrame, keys: Sequence[str], parts: int) -> list[int]:
-        """The parts that hold the keys of ``rows``."""
-        if parts == 1:
-            return [] if rows.isEmpty() else [0]
-        return sorted(r[PART] for r in rows.select(part_of(keys, parts).alias(PART)).distinct().collect())
+    def _touched(rows: DataFrame, keys: Sequence[str], parts: int) -> dict[int, int]:
+        """The parts that hold the keys of ``rows``, and how many of these belong there."""
+        counts = rows.groupBy(part_of(keys, parts).alias(PART)).agg(F.count("*").alias("n")).collect()
+        return {r[PART]: r["n"] for r in sorted(counts)}
 
-    def _put(self, table: str, rows: DataFrame, keys: Sequence[str], touched: Sequence[int], parts: int) -> None:
+    def _put(self, table: str, rows: DataFrame, keys: Sequence[str], touched: Collection[int], parts: int) -> None:
         """Write the new contents of some parts, then point the catalog at them."""
         name, location = self.name(table), self.location(table)
         counts = Observation()
-        rows.hint("rebalance", PART).observe(counts, F.count("*").alias("rows")).write.partitionBy(PART).parquet(location)
+        rows.observe(counts, F.count("*").alias("rows")).write.partitionBy(PART).parquet(location)
         known = {int(r["partition"].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         for part in touched:
             folder = f"{location}/{PART}={part}"

@@ -112,7 +112,7 @@ class KeyedFlow:
         current = silver_rows(latest_per_key(good, [self.key], SEQUENCE), self.feed, self.now)
         target = self.wh.read(self.table)
         if target is None:
-            self.wh.create(self.table, current, [self.key])
+            self.wh.create(self.table, current, [self.key], rows=good.count())
         else:
             changes = merge_changes(target, current, [self.key], SILVER_SEQUENCE if self.now is None else RUN_SEQUENCE).checkpoint(eager=True)
             self.wh.upsert(self.table, changes.drop("_action"), [self.key])

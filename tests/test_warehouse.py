@@ -81,3 +81,26 @@ def test_tables_without_keys_refuse_upserts(spark, wh):
     wh.create("t", numbers(spark, (0, 5)))
     with pytest.raises(ValueError, match="without keys"):
         wh.upsert("t", numbers(spark, (0, 5)), ["k"])
+
+
+def test_many_changes_replace_all_rows_of_their_keys(spark, wh, monkeypatch):
+    monkeypatch.setattr("tarmac.sources.warehouse.FEW_ROWS", 50)
+    old = numbers(spark, (0, 1000), (0, 10)).unionByName(spark.createDataFrame([(None, "old")], "k string, v string"))
+    wh.create("t", old, ["k"], rows=1011)
+    assert wh.parts("t") == 11
+    new = numbers(spark, (5, 105), (5, 6), (2000, 2001)).withColumn("v", F.lit("new")).unionByName(spark.createDataFrame([(None, "new")], "k string, v string"))
+    wh.upsert("t", new.checkpoint(), ["k"])
+    counts = {(r.k, r.v): r["count"] for r in wh.read("t").groupBy("k", "v").count().collect()}
+    expected = {(str(i), "old"): 2 if i < 10 else 1 for i in range(1000) if not 5 <= i < 105} | {(str(i), "new"): 1 for i in [*range(6, 105), 2000]}
+    assert counts == expected | {("5", "new"): 2, (None, "old"): 1, (None, "new"): 1}
+
+
+def test_changes_do_not_shuffle_the_table(spark, wh, monkeypatch):
+    plans = []
+    put = Warehouse._put
+    monkeypatch.setattr(Warehouse, "_put", lambda self, table, rows, *more: (plans.append(rows._jdf.queryExecution().sparkPlan().toString()), put(self, table, rows, *more)))
+    wh.create("t", numbers(spark, (0, 1000)), ["k"])
+    wh.upsert("t", numbers(spark, (5, 10)).checkpoint(), ["k"])
+    monkeypatch.setattr("tarmac.sources.warehouse.FEW_ROWS", 1)
+    wh.upsert("t", numbers(spark, (5, 10)).checkpoint(), ["k"])
+    assert "BroadcastHashJoin" in plans[0] and not any("SortMergeJoin" in plan for plan in plans)
