@@ -104,3 +104,14 @@ def test_changes_do_not_shuffle_the_table(spark, wh, monkeypatch):
     monkeypatch.setattr("tarmac.sources.warehouse.FEW_ROWS", 1)
     wh.upsert("t", numbers(spark, (5, 10)).checkpoint(), ["k"])
     assert "BroadcastHashJoin" in plans[0] and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_small_tables_in_parts_are_sent_to_the_large_side_of_a_join(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create("members", spark.range(10).withColumn("name", F.lit("a")), ["id"])
+    size = lambda: int(spark.sql(f"DESCRIBE TABLE EXTENDED {wh.name('members')}").where("col_name = 'Statistics'").first()["data_type"].split()[0])
+    before = size()
+    wh.upsert("members", spark.range(10, 5000).withColumn("name", F.lit("b")).checkpoint(), ["id"])
+    assert size() > before
+    plan = spark.range(100_000_000).join(wh.read("members"), "id")._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan
