@@ -1,5 +1,6 @@
 import json
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -89,3 +90,18 @@ def test_words_with_odd_letters_and_ends_keep_their_ids(name, tokenizer_dir):
     cache = word_cache(path)
     found = [ids for low in range(0, len(texts), 500) for ids in cache.encode(texts[low : low + 500])]
     assert found == [np.array(x.ids, np.uint32).tobytes() for x in whole]
+
+
+def test_words_of_many_texts_are_not_held_at_once(tokenizer_dir):
+    cache, text = word_cache(str(tokenizer_dir / FILES[0])), "some words " * 10_000
+    cache.encode([text])
+
+    def peak(texts):
+        tracemalloc.start()
+        assert len(set(cache.encode(texts))) == 1
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size - len(texts) * len(cache.encode([text])[0])
+
+    # The texts together have four times as many words; beside the result they take no more memory.
+    assert peak([text + "new"] * 36) < 1.5 * peak([text + "other"] * 9)
