@@ -1,8 +1,8 @@
 """One CSV file of any size, read by many tasks, with its records numbered in the order of the file.
 
-Quoted fields may hold line breaks, so whether a line begins a record depends on all quotes before it. Each block of the
-file counts its quotes and record starts for both cases (it begins inside or outside a quoted field). One row per block
-then tells which case holds and how many records came before.
+Quoted fields may hold line breaks, so whether a line begins a record depends on all quotes before it. Each run of lines
+within a block of the file counts its quotes and record starts for both cases (it begins inside or outside a quoted
+field). One row per run then tells which case holds and how many records came before.
 """
 
 from __future__ import annotations
@@ -15,32 +15,36 @@ from pyspark.sql import functions as F
 from tarmac.functions.csvtext import BYTE_ORDER_MARK, bind_field, rescued_fields, split_fields
 from tarmac.session import path_exists
 
+RUN_BITS = 16
+"""Runs have up to 2 to the power of this many lines, whatever the size of a block."""
+
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their ``record`` from 1; ``before`` and ``after`` tell whether a quoted field is open there."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
     )
-    in_block = Window.partitionBy("block").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumn("run", F.shiftright("place", RUN_BITS))
+    in_run = Window.partitionBy("block", "run").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     odd = F.length(F.regexp_replace("value", '[^"]', "")) % 2
 
     def starts(opened: int) -> Column:
-        return F.count_if(((F.col("quotes") - F.col("odd") + opened) % 2 == 0) & ~F.col("value").isin("", "\r")).over(in_block)
+        return F.count_if(((F.col("quotes") - F.col("odd") + opened) % 2 == 0) & ~F.col("value").isin("", "\r")).over(in_run)
 
     # Written once: the blocks of a second scan could be cut elsewhere.
     counted = (
-        lines.withColumn("odd", odd).withColumn("quotes", F.sum("odd").over(in_block))
+        lines.withColumn("odd", odd).withColumn("quotes", F.sum("odd").over(in_run))
         .withColumns({"starts_outside": starts(0), "starts_inside": starts(1)}).checkpoint(eager=True)
     )
-    blocks = counted.groupBy("block").agg(F.max("quotes"), F.max("starts_outside"), F.max("starts_inside")).orderBy("block").collect()
+    runs = counted.groupBy("block", "run").agg(F.max("quotes"), F.max("starts_outside"), F.max("starts_inside")).orderBy("block", "run").collect()
     offsets, opened, records = [], 0, 0
-    for block, quotes, outside, inside in blocks:
-        offsets.append((block, opened, records))
+    for block, run, quotes, outside, inside in runs:
+        offsets.append((block, run, opened, records))
         records += inside if opened else outside
         opened = (opened + quotes) % 2
-    # One row per block of the file.
-    known = F.broadcast(spark.createDataFrame(offsets, "block long, opened int, records long"))
-    return counted.join(known, "block").select(
+    # One row per run of lines.
+    known = F.broadcast(spark.createDataFrame(offsets, "block long, run long, opened int, records long"))
+    return counted.join(known, ["block", "run"]).select(
         "value", "block", "place", ((F.col("quotes") - F.col("odd") + F.col("opened")) % 2 == 1).alias("before"),
         ((F.col("quotes") + F.col("opened")) % 2 == 1).alias("after"),
         (F.col("records") + F.when(F.col("opened") == 1, F.col("starts_inside")).otherwise(F.col("starts_outside"))).alias("record"),

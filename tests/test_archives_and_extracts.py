@@ -6,7 +6,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from tarmac.sources.archive import load_archive
+from tarmac.sources import archive
+from tarmac.sources.archive import csv_records, load_archive
 from tarmac.sources.warehouse import Warehouse
 from tarmac.streaming.history import apply_extract
 
@@ -35,6 +36,15 @@ def test_a_file_in_many_blocks_keeps_its_records(spark, tmp_path):
     assert {r._source_file for r in got} == {"history.csv"} and "added" in got[0]._rescued_data
 
 
+def test_lines_of_one_block_are_numbered_in_short_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "RUN_BITS", 2)
+    records = [f'{i},"a\nb ""{i}""\n\nc"' if i % 3 else f"{i},plain" for i in range(50)]
+    (tmp_path / "history.csv").write_text("\n".join(records) + "\n")
+    lines = archive._numbered_lines(spark, f"{tmp_path}/history.csv")
+    assert lines.select("block").distinct().count() == 1 and lines.count() == 50 + 3 * sum(i % 3 > 0 for i in range(50))
+    assert [r.line for r in csv_records(spark, f"{tmp_path}/history.csv").orderBy("record").collect()] == records
+
+
 def test_history_of_full_extracts(spark, tmp_path):
     rng, wh = random.Random(2), Warehouse(spark, f"{tmp_path}/wh")
     wanted, current = [], {}
