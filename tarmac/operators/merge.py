@@ -7,9 +7,9 @@ NULL stamp on either side never counts as newer.
 
 Plan shape: only the narrow ``(keys, stamp)`` projection of the target meets
 the change set to decide the winners; the wide target rows are then kept with a
-left anti join against the winners' keys. When the change set is small (the
-incremental case) AQE sees its measured size and broadcasts it, so the large
-target is streamed once and never shuffled.
+left anti join against the winners' keys. When the caller knows that the change
+set is small (the incremental case), its keys are broadcast and pick the target
+rows they match, so the large target is streamed once and never shuffled.
 """
 
 from __future__ import annotations
@@ -35,15 +35,20 @@ def _stamp(df_alias: str, stamps: Sequence[str]) -> Column:
     return F.struct(*[F.col(f"{df_alias}.{c}") for c in stamps])
 
 
-def merge_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], stamps: Sequence[str] | str) -> DataFrame:
+def merge_changes(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], stamps: Sequence[str] | str, few: bool = False
+) -> DataFrame:
     """The source rows that win against ``target``, tagged insert or update.
 
     ``source`` must hold at most one row per key. ``stamps`` is one column or a
-    tuple of columns compared lexicographically.
+    tuple of columns compared lexicographically. With ``few`` the source is sent
+    to every task instead of shuffling the target for it.
     """
     stamps = [stamps] if isinstance(stamps, str) else list(stamps)
     keys = list(keys)
     existing = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in stamps]).withColumn("_matched", F.lit(True))
+    if few:
+        existing = F.broadcast(existing.join(F.broadcast(source.select(*keys)), keys, "left_semi"))
     src = source.alias("s")
     joined = src.join(existing.alias("t"), [F.col(f"s.{k}") == F.col(f"t.{k}") for k in keys], "left")
     newer = _stamp("s", stamps) > (

@@ -28,7 +28,7 @@ from tarmac.operators.merge import merge_changes
 from tarmac.operators.quality import ExpectationFailed, passes
 from tarmac.operators.silver import BOOKING_RULES, DIMENSION_RULES, RUN_SEQUENCE, SILVER_SEQUENCE, silver_bookings, silver_rows
 from tarmac.sources.bronze import FEED_KEYS, SEQUENCE
-from tarmac.sources.warehouse import Warehouse
+from tarmac.sources.warehouse import FEW_ROWS, Warehouse
 from tarmac.streaming.progress import all_progress
 
 
@@ -103,18 +103,18 @@ class KeyedFlow:
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge one batch; raise ``ExpectationFailed`` after applying the days before a violation."""
-        first_bad = None
-        if self.fail_on_null_key:
-            first_bad = batch.agg(F.min(F.when(~passes(self.rule), utc_date("_ingested_at"))).alias("d")).first()["d"]
+        bad_day = F.min(F.when(~passes(self.rule), utc_date("_ingested_at")))
+        rows, first_bad = batch.agg(F.count("*"), bad_day if self.fail_on_null_key else F.lit(None)).first()
         good = batch.filter(F.col(self.key).isNotNull())
         if first_bad is not None:
             good = good.filter(utc_date("_ingested_at") < F.lit(first_bad))
         current = silver_rows(latest_per_key(good, [self.key], SEQUENCE), self.feed, self.now)
         target = self.wh.read(self.table)
         if target is None:
-            self.wh.create(self.table, current, [self.key], rows=good.count())
+            self.wh.create(self.table, current, [self.key], rows=rows)
         else:
-            changes = merge_changes(target, current, [self.key], SILVER_SEQUENCE if self.now is None else RUN_SEQUENCE).checkpoint(eager=True)
+            sequence = SILVER_SEQUENCE if self.now is None else RUN_SEQUENCE
+            changes = merge_changes(target, current, [self.key], sequence, few=rows <= FEW_ROWS).checkpoint(eager=True)
             self.wh.upsert(self.table, changes.drop("_action"), [self.key])
         if self.on_change is not None:
             self.on_change(self.feed, current.select(self.key))
@@ -152,7 +152,8 @@ class CurrentBookingsFlow:
         if target is None:
             self.wh.create(self.table, latest, ["booking_id"])
         else:
-            changes = merge_changes(target, latest, ["booking_id"], SILVER_SEQUENCE).checkpoint(eager=True)
+            few = batch.count() <= FEW_ROWS
+            changes = merge_changes(target, latest, ["booking_id"], SILVER_SEQUENCE, few).checkpoint(eager=True)
             self.wh.upsert(self.table, changes.drop("_action"), ["booking_id"])
 
     def run(self, stream: DataFrame, checkpoint: str) -> FlowResult:

@@ -1,7 +1,7 @@
 import random
 
 from tarmac.operators.latest import latest_per_key
-from tarmac.operators.merge import merge_if_newer
+from tarmac.operators.merge import merge_changes, merge_if_newer
 
 SCHEMA = "k string, v string, ts int, f string, line int"
 
@@ -57,3 +57,18 @@ def test_merge_keeps_target_when_source_stamp_null(spark):
     target = spark.createDataFrame([("B1", "t", 1, "f", 1)], SCHEMA)
     source = spark.createDataFrame([("B1", "s", None, "f", 1)], SCHEMA)
     assert merge_if_newer(target, source, ["k"], "ts").table.select("v").first()[0] == "t"
+
+
+def test_few_changes_meet_the_target_without_a_shuffle(spark):
+    target = spark.createDataFrame([("B1", "t", 1, "f", 1), ("B2", "t", 5, "f", 1), (None, "t", 1, "f", 1)], SCHEMA)
+    source = spark.createDataFrame([("B1", "s", 2, "f", 1), ("B2", "s", 5, "f", 1), ("B3", "s", 1, "f", 1), (None, "s", 2, "f", 1)], SCHEMA)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large target
+    try:
+        changes = merge_changes(target, source, ["k"], ["ts", "f"], few=True)
+        assert "hashpartitioning" not in changes._jdf.queryExecution().executedPlan().toString()
+        found = changes.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {(r.k, r._action) for r in found} == {("B1", "update"), ("B3", "insert"), (None, "insert")}
+    assert sorted(map(repr, found)) == sorted(map(repr, merge_changes(target, source, ["k"], ["ts", "f"]).collect()))
