@@ -27,7 +27,7 @@ from tarmac.functions.values import micros_of, timestamp_at
 from tarmac.operators.incremental import changed_since, effective_mark, max_surrogate_key
 from tarmac.operators.keys import assign_surrogate_keys
 from tarmac.operators.merge import merge_changes
-from tarmac.sources.warehouse import Warehouse
+from tarmac.sources.warehouse import FEW_ROWS, Warehouse
 
 AUDIT_COLUMNS = ["created_at", "updated_at"]
 
@@ -276,17 +276,20 @@ def load_fact(
     mark = effective_mark(target, spec.stamp, since)
     rows = _visible_changes(changes, spec.stamp, mark, cutoffs, spec.stamped_by_runs)
     attrs = [c for c in spec.columns if c not in keys]
-    latest = _latest_with_runs(rows, keys, attrs, spec.stamp, spec.tie_break)
+    latest, n = _latest_with_runs(rows, keys, attrs, spec.stamp, spec.tie_break), rows.count()
+    if target is not None:
+        # Before the lookups, which would shuffle the rows away from their keys.
+        latest = merge_changes(target, latest, keys, spec.stamp, few=n <= FEW_ROWS)
     as_of = None
     if len(cutoffs) > 1:
         latest = latest.withColumn("_run_time", _run_time(F.col("_last_run"), cutoffs))
         as_of = F.col("_run_time")
     looked_up = lookup_dimensions(latest, wh, spec.lookups, as_of)
-    facts = looked_up.select(*spec.columns, *[lk.surrogate_key for lk in spec.lookups])
+    columns = [*spec.columns, *(lk.surrogate_key for lk in spec.lookups)]
     if target is None:
-        wh.create(spec.table, facts, keys, rows=rows.count())
+        wh.create(spec.table, looked_up.select(*columns), keys, rows=n)
         return LoadReport(spec.table, inserted=wh.read(spec.table).count(), created=True)
-    changes_set = merge_changes(target, facts, keys, spec.stamp).checkpoint(eager=True)
+    changes_set = looked_up.select(*columns, "_action").checkpoint(eager=True)
     counts = {r["_action"]: r["n"] for r in changes_set.groupBy("_action").agg(F.count("*").alias("n")).collect()}
     if counts:
         wh.upsert(spec.table, changes_set.drop("_action"), keys)
