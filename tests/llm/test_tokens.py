@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tarmac.llm.packing import pack_documents, pack_pieces
 from tarmac.llm.token_files import read_token_files, write_token_files
-from tarmac.llm.tokens import word_cache
+from tarmac.llm.tokens import WordCache, word_cache
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 PIECES = st.sampled_from(["a", "É", "é", "́", "'s", "12", ".", ",", "...", " ", "  ", "\n", "\t", "\x1c", "\xa0", "　", "Σ", "名", "<|endoftext|>", "word"])
@@ -105,3 +105,14 @@ def test_words_of_many_texts_are_not_held_at_once(tokenizer_dir):
 
     # The texts together have four times as many words; beside the result they take no more memory.
     assert peak([text + "new"] * 36) < 1.5 * peak([text + "other"] * 9)
+
+
+def test_new_words_are_learned_without_going_through_all_known_ones(tokenizer_dir):
+    class Memory(dict):
+        def keys(self):
+            raise AssertionError("all known words are read")
+
+    cache = WordCache(str(tokenizer_dir / FILES[0]))
+    wanted = cache.encode(["some words, and\nlines"])
+    cache._known, cache._ends = Memory(), Memory()
+    assert cache.encode(["some words, and\nlines"]) == wanted
