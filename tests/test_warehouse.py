@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators.matching import mark_matches
 from tarmac.sources.warehouse import PART, Warehouse, part_of
 
 
@@ -106,6 +107,24 @@ def test_changes_do_not_shuffle_the_table(spark, wh, monkeypatch):
     assert "BroadcastHashJoin" in plans[0] and not any("SortMergeJoin" in plan for plan in plans)
 
 
+def test_rows_that_many_changes_leave_alone_are_not_shuffled(spark, wh, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Warehouse, "_put", lambda self, table, rows, *more: plans.append(rows._jdf.queryExecution().sparkPlan()))
+    monkeypatch.setattr("tarmac.sources.warehouse.FEW_ROWS", 1)
+    wh.create("t", numbers(spark, (0, 1000)), ["k"])
+    wh.upsert("t", numbers(spark, (5, 10)).checkpoint(), ["k"])
+    assert plans[0].nodeName() == "Union"
+    untouched, changed = (plans[0].children().apply(i).toString() for i in range(2))
+    assert "Exchange" not in untouched and "Exchange" in changed
+
+
+def test_rows_with_a_wanted_key_are_marked(spark):
+    table = numbers(spark, (0, 50_000)).unionByName(spark.createDataFrame([(None, "old")], "k string, v string"))
+    marked = mark_matches(table, numbers(spark, (0, 1000), (0, 10)), ["k"], 1010, "m")
+    found = {r.k for r in marked.where("m").collect()}
+    assert marked.count() == 50_001 and {str(i) for i in range(1000)} <= found and len(found) < 1005
+
+
 def test_small_tables_in_parts_are_sent_to_the_large_side_of_a_join(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     wh.create("members", spark.range(10).withColumn("name", F.lit("a")), ["id"])
