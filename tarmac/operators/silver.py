@@ -79,7 +79,8 @@ def business_view(bookings: DataFrame, flights: DataFrame, passengers: DataFrame
     f = prefix_columns(flights.drop(*LINEAGE), "flights", [STAMP])
     p = prefix_columns(passengers.drop(*LINEAGE), "passengers", [STAMP])
     a = prefix_columns(airports.drop(*LINEAGE), "airports", [STAMP])
-    joined = b.join(f, "flight_id").join(p, "passenger_id").join(a, "airport_id")
+    # Passengers come first: they are too many to be sent to every task, and so only the bookings are shuffled for them.
+    joined = b.join(p, "passenger_id").join(f, "flight_id").join(a, "airport_id")
     order = (
         b.columns
         + [c for c in f.columns if c != "flight_id"]

@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 
@@ -34,3 +35,8 @@ def test_a_refresh_without_news_writes_no_table(spark, folder_tables):
 def test_reports_read_no_remarks(spark, folder_tables, report):
     plan = getattr(reports, report)(spark, folder_tables[0])._jdf.queryExecution().executedPlan().toString()
     assert "booking_id" in plan and "remarks" not in plan
+
+
+def test_bookings_are_shuffled_for_passengers_before_they_take_other_columns(spark, folder_tables):
+    joins = reports.silver_business_view(spark, folder_tables[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join Inner, \((\w+)#", joins) == ["airport_id", "flight_id", "passenger_id"]
