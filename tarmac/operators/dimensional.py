@@ -215,8 +215,10 @@ def correct_fact(wh: Warehouse, spec: FactSpec, source: DataFrame, columns: Sequ
     keys, fact = list(spec.keys), wh.read(spec.table)
     order = F.struct(*(F.col(c) for c in spec.tie_break if c in source.columns), *columns)
     latest = source.groupBy(*keys, spec.stamp).agg(F.max_by(F.struct(*columns), order).alias("_new"))
-    stored = F.struct(*columns)
-    changed = fact.join(latest, [*keys, spec.stamp]).where(~stored.eqNullSafe(F.col("_new")))
+    # Only the columns that are compared are shuffled for all facts.
+    stored = fact.select(*keys, spec.stamp, F.struct(*columns).alias("_stored"))
+    new = stored.join(latest, [*keys, spec.stamp]).where("NOT _stored <=> _new").drop("_stored").checkpoint(eager=True)
+    changed = possible_matches(fact, new, keys, new.count()).join(new, [*keys, spec.stamp])
     changed = changed.withColumns({c: F.col(f"_new.{c}") for c in columns}).select(*fact.columns).checkpoint(eager=True)
     wh.upsert(spec.table, changed, keys)
     return changed.count()

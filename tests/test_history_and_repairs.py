@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators.dimensional import correct_fact
+from tarmac.operators.dimensional import FactSpec, correct_fact
 from tarmac.operators.rescued import promote_fields
 from tarmac.plans import audits, gold, medallion, reports
 from tarmac.plans.gold import FACT, GoldJob, late_member_repairs, repair_fact_keys
@@ -131,6 +131,19 @@ def test_a_changed_rule_corrects_amounts_only(spark, tables, monkeypatch):
     assert (again.inserted, again.updated) == (0, 0)
 
 
+def test_a_correction_compares_facts_by_the_corrected_columns_only(spark, tmp_path, monkeypatch):
+    wh, spec = Warehouse(spark, str(tmp_path)), FactSpec("f", ("k",), ("k", "v", "note", "day"), lookups=(), stamp="day", tie_break=())
+    facts = spark.range(20).selectExpr("string(id) k", "id v", "'a long remark' note", "date'2025-03-01' day")
+    wh.create("f", facts, ["k"])
+    saved, checkpoint = [], type(facts).checkpoint
+    monkeypatch.setattr(type(facts), "checkpoint", lambda df, eager=True: saved.append(df) or checkpoint(df, eager))
+    source = facts.selectExpr("k", "day", "CASE WHEN k = '7' THEN NULL WHEN k = '8' THEN 80 ELSE v END v")
+    assert correct_fact(wh, spec, source, ["v"]) == 2
+    assert "note" not in saved[0].columns
+    assert {r.k: r.v for r in wh.read("f").collect()} == {str(i): {7: None, 8: 80}.get(i, i) for i in range(20)}
+    assert wh.read("f").where("note = 'a long remark'").count() == 20
+
+
 def test_every_loaded_row_is_accounted_for(spark, feeds, tables):
     rows = [r.asDict() for r in audits.booking_load_reconciliation(spark, tables).collect()]
     assert {r["load_date"]: r["row_count"] for r in rows} == Counter(r[-1].date() for r in feeds["bookings"])
